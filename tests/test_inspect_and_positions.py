@@ -18,6 +18,9 @@ CASES = [
     (position_jobs.restore_positions_from_state, position_jobs.RESTORED_POSITIONS_SQL),
     (position_jobs.resolve_start_positions, position_jobs.START_POSITIONS_SQL),
     (position_jobs.consumer_lag, position_jobs.CONSUMER_LAG_SQL),
+    (position_jobs.poll_bounded, position_jobs.BILLING_POLL_SQL),
+    (position_jobs.poll_until_caught_up, position_jobs.CART_PAGING_SQL),
+    (position_jobs.consumer_positions, position_jobs.METER_POSITIONS_AFTER_POLL_SQL),
     (batch_jobs.validate_sink_config, batch_jobs.WRITER_CHECK_SQL),
     (batch_jobs.flush_by_count, batch_jobs.ORDER_BATCHES_BY_COUNT_SQL),
     (batch_jobs.flush_by_time, batch_jobs.ORDER_BATCHES_BY_HOUR_SQL),
@@ -30,3 +33,10 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, job, sql, which):
     folder = f"{data_root}/{which}"
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_poll_refuses_bad_read_count(spark, sf001):
+    with pytest.raises(ValueError):
+        position_jobs.poll_bounded(spark, sf001, consumer_id="orders-zero")
+    with pytest.raises(ValueError):
+        position_jobs.poll_bounded(spark, sf001, consumer_id="meter-backfill")

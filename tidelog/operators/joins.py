@@ -34,14 +34,28 @@ def join_small(
     how: str = "inner",
     known_rows: int | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``on`` (``how`` is inner or left).
 
     ``known_rows`` is an upper bound on ``small`` known from its construction (for example
     the partition count of a table); without one the size is checked with a bounded count.
+    With ``null_safe`` a null key matches a null key.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_small supports inner and left joins")
+    if null_safe:
+        renamed = small.select(
+            *[F.col(c).alias(f"_jn_r_{c}") if c in on else F.col(c) for c in small.columns]
+        )
+        cond = None
+        for c in on:
+            term = F.col(c).eqNullSafe(F.col(f"_jn_r_{c}"))
+            cond = term if cond is None else cond & term
+        rows = known_rows if known_rows is not None else bounded_rows(small)
+        if rows is not None and rows <= BROADCAST_ROW_LIMIT:
+            renamed = F.broadcast(renamed)
+        return big.join(renamed, on=cond, how=how).drop(*[f"_jn_r_{c}" for c in on])
     rows = known_rows if known_rows is not None else bounded_rows(small)
     if rows is not None and rows <= BROADCAST_ROW_LIMIT:
         return big.join(F.broadcast(small), on=on, how=how)

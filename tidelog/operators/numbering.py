@@ -6,6 +6,12 @@ whole partition in a single task. Instead the rows are range-partitioned on
 (group, order), so a large group is spread over many consecutive tasks, each sorted
 locally. A small table of per-task counts per group gives each task the number of rows
 that precede it in the group; a row's number is that prefix plus its place in the task.
+
+The task and position tags are materialized once with a reliable ``checkpoint()`` (in the
+session's shared checkpoint folder) before both the counts and the rows are derived from
+them. Range bounds come from a sample that Spark seeds per query plan, so recomputing the
+partitioning twice could place rows differently; reading the tags back from the
+checkpoint also keeps the numbering fixed if an executor is lost.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.joins import join_small
+from tidelog.session import checkpoint_root
 
 _TASK = "_nb_task"
 _SEQ = "_nb_seq"
@@ -44,11 +51,13 @@ def number_within(
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_cols(order_cols)
     groups = _as_cols(group_cols)
+    checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n_ranges, *groups, *order)
         .sortWithinPartitions(*groups, *order)
         .withColumn(_TASK, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     per_task = ranged.groupBy(*group_cols, _TASK).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_SEQ).alias(_FIRST)
@@ -63,7 +72,7 @@ def number_within(
         F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_BEFORE),
     )
     bound = None if max_groups is None else max_groups + n_ranges
-    joined = join_small(ranged, prefix, [*group_cols, _TASK], known_rows=bound)
+    joined = join_small(ranged, prefix, [*group_cols, _TASK], known_rows=bound, null_safe=True)
     return joined.withColumn(
         out_col, (F.col(_BEFORE) + (F.col(_SEQ) - F.col(_FIRST)) + 1).cast("long")
     ).drop(_TASK, _SEQ, _FIRST, _BEFORE)

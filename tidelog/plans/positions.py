@@ -116,6 +116,41 @@ def _checked_consumer(spark: SparkSession, store: Store, consumer_id: str, read_
     return store.table(spark, row.table_name), r
 
 
+def _caller_starts_sql(consumer_id: str) -> str:
+    """Reference SQL: a consumer's caller start per partition of its table, -1 if absent."""
+    return f"""
+WITH parts AS (
+  SELECT c.consumer_id, c.table_name, c.read_count,
+         CAST(unnest(range(t.partition_count)) AS INTEGER) AS log_partition
+  FROM consumers c JOIN lake_tables t ON t.table_name = c.table_name
+  WHERE c.consumer_id = '{consumer_id}'
+), starts AS (
+  SELECT p.*, coalesce(s.start_offset, -1) AS start_offset
+  FROM parts p LEFT JOIN consumer_starts s USING (consumer_id, log_partition)
+), ranked AS (
+  SELECT l.log_partition, l.log_offset, l.log_key, s.start_offset, s.read_count,
+         row_number() OVER (PARTITION BY l.log_partition ORDER BY l.log_offset) AS k
+  FROM lake_log l JOIN starts s ON l.table_name = s.table_name AND l.log_partition = s.log_partition
+  WHERE l.log_offset > s.start_offset
+)"""
+
+
+BILLING_POLL_SQL = _caller_starts_sql("billing-sync") + """
+SELECT log_partition, log_offset, log_key, CAST(k AS INTEGER) AS rank
+FROM ranked WHERE k <= read_count
+"""
+
+CART_PAGING_SQL = _caller_starts_sql("cart-mirror") + """
+SELECT log_partition, log_offset, CAST(ceil(k / 100) AS INTEGER) AS round FROM ranked
+"""
+
+METER_POSITIONS_AFTER_POLL_SQL = _caller_starts_sql("meter-agg") + """
+SELECT s.log_partition, coalesce(max(r.log_offset), s.start_offset) AS last_offset
+FROM starts s LEFT JOIN ranked r ON r.log_partition = s.log_partition AND r.k <= 1000
+GROUP BY s.log_partition, s.start_offset
+"""
+
+
 def poll_bounded(spark: SparkSession, folder: str, consumer_id: str = "billing-sync") -> DataFrame:
     """One bounded poll of a consumer from its caller start offsets.
 

@@ -39,6 +39,7 @@ class AppendResult:
     rows: int
     seq: int
     last_offsets: dict
+    folder: str | None = None
 
 
 def now_utc() -> Column:
@@ -116,6 +117,8 @@ def append(
     log = TableLog(spark, table)
     with_order, order_names = _ordered_input(df, order_by)
     shaped = route(project_columns(with_order, table, columns), table)
+    if shaped.where(F.col(KEY).isNull()).limit(1).count():
+        raise AppendError("rows with a null key cannot be written")
     with log.locked():
         if log.is_committed(writer_id, batch_id):
             seq, last = log.last_offsets()
@@ -231,4 +234,4 @@ def _write_and_commit(
     target = f"{log.root}/data/{batch_dir_name(new_seq, writer_id, batch_id)}"
     if not log.fs.rename(staging, target):
         raise AppendError(f"could not commit {staging} as {target}")
-    return AppendResult(True, total, new_seq, last)
+    return AppendResult(True, total, new_seq, last, target)
