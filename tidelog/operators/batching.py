@@ -22,7 +22,7 @@ DEFAULT_FLUSH_COUNT = 50_000
 DEFAULT_FLUSH_INTERVAL_MS = 30_000
 
 
-def _check(count: int | None = None, interval_ms: int | None = None) -> None:
+def check_flush_settings(count: int | None = None, interval_ms: int | None = None) -> None:
     if count is not None and count < 1:
         raise ValueError(f"flush count must be at least 1, got {count}")
     if interval_ms is not None and interval_ms < 1:
@@ -48,7 +48,7 @@ def batches_by_count(
 
     Records are counted, not offsets, so gaps in offsets do not shrink batches.
     """
-    _check(count=count)
+    check_flush_settings(count=count)
     order = order_cols or [OFFSET]
     numbered = number_within(records, [shard_col], order, "_rank", max_groups=max_shards)
     cut = numbered.withColumn("batch_no", F.floor((F.col("_rank") - 1) / F.lit(count)).cast("long"))
@@ -62,7 +62,7 @@ def batches_by_time(
     shard_col: str = PARTITION,
 ) -> DataFrame:
     """One row per non-empty write batch of a repeating, epoch-aligned timer."""
-    _check(interval_ms=interval_ms)
+    check_flush_settings(interval_ms=interval_ms)
     ticked = records.withColumn("tick", tick(arrival_col, interval_ms))
     return _batch_rows(ticked, [shard_col, "tick"])
 
@@ -80,7 +80,7 @@ def batches_by_count_or_time(
     ``reason`` is 'count' for a full batch and 'time' for the rest of a tick. Records of a
     shard arrive in (arrival, offset) order unless ``order_cols`` says otherwise.
     """
-    _check(count=count, interval_ms=interval_ms)
+    check_flush_settings(count=count, interval_ms=interval_ms)
     order = order_cols or [arrival_col, OFFSET]
     ticked = records.withColumn("tick", tick(arrival_col, interval_ms))
     numbered = number_within(ticked, [shard_col, "tick"], order, "_rank")

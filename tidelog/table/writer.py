@@ -8,7 +8,7 @@ set aside in a quarantine folder instead of failing the write.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,5 @@ def fresh_table(spark: SparkSession, store: Store, table_name: str, root: str, p
     """An empty table folder shaped like a catalogued table (optionally re-partitioned)."""
     spec = store.spec(spark, table_name)
     if partitions is not None:
-        from dataclasses import replace
-
         spec = replace(spec, partition_count=partitions)
     return create_table(spark, root, spec)
