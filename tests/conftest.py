@@ -1,11 +1,7 @@
 from __future__ import annotations
 
-import math
 import os
-from collections import Counter
-from datetime import datetime
 
-import duckdb
 import pytest
 
 from tidelog.session import local_session
@@ -38,45 +34,3 @@ def odd(data_root) -> str:
     return f"{data_root}/odd"
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def duck_rows(folder: str, sql: str, columns: list[str]) -> Counter:
-    con = duckdb.connect()
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')"
-            )
-    rel = con.sql(sql)
-    got = rel.fetchall()
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return Counter(tuple(_norm(r[i]) for i in idx) for r in got)
-
-
-def spark_rows(df, columns: list[str]) -> Counter:
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
-
-
-def assert_same_rows(df, folder: str, sql: str):
-    columns = df.columns
-    ours = spark_rows(df, columns)
-    theirs = duck_rows(folder, sql, columns)
-    missing = theirs - ours
-    extra = ours - theirs
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )

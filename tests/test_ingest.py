@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from rowcompare import spark_rows
 from tidelog.functions import key_partition
 from tidelog.plans import ingest
 from tidelog.sources.store import Store

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from tidelog.plans import batching as batch_jobs
 from tidelog.plans import inspect as inspect_jobs
 from tidelog.plans import positions as position_jobs

@@ -19,15 +19,17 @@ WITH w AS (
          CAST(coalesce(s.flush_interval_ms, 30000) AS BIGINT) AS eff_interval_ms, t.columns AS cols
   FROM sink_jobs s LEFT JOIN lake_tables t ON t.table_name = s.target_table
 )
-SELECT writer_id, eff_count, eff_interval_ms,
-  CASE WHEN cols IS NULL THEN 'unknown_table'
-       WHEN len(insert_columns) = 0
-         OR len(list_distinct(insert_columns)) <> len(insert_columns)
-         OR NOT list_has_all(cols, insert_columns) THEN 'bad_columns'
-       WHEN eff_count < 1 THEN 'bad_count'
-       WHEN eff_interval_ms < 1 THEN 'bad_interval' END AS problem,
-  problem IS NULL AS valid
-FROM w
+SELECT writer_id, eff_count, eff_interval_ms, problem IS NULL AS valid, problem
+FROM (
+  SELECT writer_id, eff_count, eff_interval_ms,
+    CASE WHEN cols IS NULL THEN 'unknown_table'
+         WHEN len(insert_columns) = 0
+           OR len(list_distinct(insert_columns)) <> len(insert_columns)
+           OR NOT list_has_all(cols, insert_columns) THEN 'bad_columns'
+         WHEN eff_count < 1 THEN 'bad_count'
+         WHEN eff_interval_ms < 1 THEN 'bad_interval' END AS problem
+  FROM w
+)
 """
 
 

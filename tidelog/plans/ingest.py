@@ -71,6 +71,12 @@ def feed_to_lake_ingest(spark: SparkSession, folder: str, writer_id: str = "w_me
     return table_rows(spark, table)
 
 
+ALERTS_ACCEPTED_COUNTS_SQL = """
+SELECT 'w_alerts' AS writer_id, count(*) AS n_accepted, count(*) AS n_written
+FROM ingest_feed WHERE writer_id = 'w_alerts' AND rec_key IS NOT NULL
+"""
+
+
 def final_flush_on_stop(spark: SparkSession, folder: str, writer_id: str = "w_alerts") -> DataFrame:
     """A bounded writer run writes its partly filled buffers when the input ends.
 

@@ -19,11 +19,13 @@ from tidelog.sources.store import Store
 from tidelog.session import new_work_dir
 
 CONSUMER_CHECK_SQL = """
-SELECT c.consumer_id, t.partition_count AS n_partitions,
-       CASE WHEN t.table_name IS NULL THEN 'unknown_table'
-            WHEN c.read_count IS NULL OR c.read_count < 1 THEN 'bad_read_count' END AS problem,
-       problem IS NULL AS valid
-FROM consumers c LEFT JOIN lake_tables t ON t.table_name = c.table_name
+SELECT consumer_id, n_partitions, problem IS NULL AS valid, problem
+FROM (
+  SELECT c.consumer_id, t.partition_count AS n_partitions,
+         CASE WHEN t.table_name IS NULL THEN 'unknown_table'
+              WHEN c.read_count IS NULL OR c.read_count < 1 THEN 'bad_read_count' END AS problem
+  FROM consumers c LEFT JOIN lake_tables t ON t.table_name = c.table_name
+)
 """
 
 

@@ -124,6 +124,11 @@ def rekey_copy(
     return target.read(spark).select(*spec.columns, KEY, PARTITION, OFFSET)
 
 
+ALERTS_PAYLOAD_SQL = """
+SELECT log_key, event_time, kind, amount, tags, origin FROM lake_log WHERE table_name = 'sensor_alerts'
+"""
+
+
 def nested_payload_roundtrip(
     spark: SparkSession, folder: str, table_name: str = "sensor_alerts", partitions: int = 2
 ) -> DataFrame:
@@ -137,6 +142,12 @@ def nested_payload_roundtrip(
     return target.read(spark).select(KEY, *target.spec.columns)
 
 
+METER_FEED_SIDES_SQL = """
+SELECT recv_seq, msg_id, rec_key, rec_key IS NOT NULL AS accepted
+FROM ingest_feed WHERE writer_id = 'w_meter_main'
+"""
+
+
 def quarantine_null_keys(spark: SparkSession, folder: str, writer_id: str = "w_meter_main") -> DataFrame:
     """Split a writer's rows into accepted and rejected (null key); only accepted are written.
 
@@ -158,6 +169,12 @@ def quarantine_null_keys(spark: SparkSession, folder: str, writer_id: str = "w_m
     )
 
 
+CART_ACCEPTED_COUNTS_SQL = """
+SELECT 'w_cart' AS writer_id, count(*) AS n_accepted, count(*) AS n_written
+FROM ingest_feed WHERE writer_id = 'w_cart' AND rec_key IS NOT NULL
+"""
+
+
 def idempotent_batch_replay(
     spark: SparkSession, folder: str, writer_id: str = "w_cart", batch_rows: int = 250
 ) -> DataFrame:
