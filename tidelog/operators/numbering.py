@@ -16,8 +16,11 @@ checkpoint also keeps the numbering fixed if an executor is lost.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidelog.operators.joins import join_small
 from tidelog.session import checkpoint_root
@@ -33,6 +36,10 @@ def _as_cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+# Largest per-task count table (groups x tasks) whose prefix sums are taken on the driver.
+DRIVER_PREFIX_ROWS = 100_000
+
+
 def number_within(
     df: DataFrame,
     group_cols: list[str],
@@ -45,8 +52,35 @@ def number_within(
 
     Ties in the order are numbered in some order, still 1..n without gaps. ``max_groups``
     is a known upper bound on the number of groups (for example a table's partition count);
-    when given and small, the per-task counts are broadcast instead of shuffled.
+    when given and small, the per-task counts are summed on the driver and broadcast.
+    """
+    return number_with_totals(df, group_cols, order_cols, out_col, num_ranges, max_groups)[0]
+
+
+@dataclass
+class RangeTags:
+    """Rows range-partitioned on (group, order), tagged with task and position, checkpointed.
+
+    ``per_task`` holds (group values..., task, rows, first position) when the table was small
+    enough to collect; ``totals`` then maps each group (a tuple) to its row count.
     """
+
+    ranged: DataFrame
+    group_cols: list[str]
+    n_ranges: int
+    max_groups: int | None
+    per_task: list | None
+    totals: dict | None
+
+
+def tag_ranges(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str | Column],
+    num_ranges: int | None = None,
+    max_groups: int | None = None,
+) -> RangeTags:
+    """First half of numbering: range-partition, sort, tag and checkpoint the rows."""
     spark = df.sparkSession
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_cols(order_cols)
@@ -59,25 +93,89 @@ def number_within(
         .withColumn(_SEQ, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    per_task = ranged.groupBy(*group_cols, _TASK).agg(
-        F.count(F.lit(1)).alias(_COUNT), F.min(_SEQ).alias(_FIRST)
-    )
-    before = Window.partitionBy(*group_cols).orderBy(_TASK).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prefix = per_task.select(
-        *group_cols,
-        _TASK,
-        _FIRST,
-        F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_BEFORE),
-    )
-    bound = None if max_groups is None else max_groups + n_ranges
-    joined = join_small(ranged, prefix, [*group_cols, _TASK], known_rows=bound, null_safe=True)
+    per_task, totals = None, None
+    if max_groups is not None and (max_groups + 1) * n_ranges <= DRIVER_PREFIX_ROWS:
+        counts = ranged.groupBy(*group_cols, _TASK).agg(
+            F.count(F.lit(1)).alias(_COUNT), F.min(_SEQ).alias(_FIRST)
+        )
+        per_task = sorted(
+            (tuple(r) for r in counts.collect()),
+            key=lambda r: (tuple((v is None, v) for v in r[: len(group_cols)]), r[-3]),
+        )
+        totals = {}
+        for r in per_task:
+            key = r[: len(group_cols)]
+            totals[key] = totals.get(key, 0) + r[-2]
+    return RangeTags(ranged, list(group_cols), n_ranges, max_groups, per_task, totals)
+
+
+def apply_numbers(tags: RangeTags, out_col: str, start_by_group: dict | None = None) -> DataFrame:
+    """Second half of numbering: add ``out_col`` = start of the group + position in the group.
+
+    ``start_by_group`` maps a group (tuple of values) to a number added to every row of it,
+    so a row's value is start + 1, start + 2, ...; groups absent from it start at 0.
+    """
+    spark = tags.ranged.sparkSession
+    group_cols = tags.group_cols
+    starts = start_by_group or {}
+    if tags.per_task is not None:
+        running: dict = {}
+        out_rows = []
+        for r in tags.per_task:
+            key = r[: len(group_cols)]
+            before = running.get(key, 0)
+            out_rows.append((*key, r[-3], r[-1], before + int(starts.get(key, 0))))
+            running[key] = before + r[-2]
+        schema = StructType(
+            [tags.ranged.schema[c] for c in group_cols]
+            + [
+                StructField(_TASK, IntegerType()),
+                StructField(_FIRST, LongType()),
+                StructField(_BEFORE, LongType()),
+            ]
+        )
+        prefix = spark.createDataFrame(out_rows, schema)
+        bound = len(out_rows)
+    else:
+        if starts:
+            raise ValueError("group starts need the per-task counts on the driver (max_groups)")
+        per_task = tags.ranged.groupBy(*group_cols, _TASK).agg(
+            F.count(F.lit(1)).alias(_COUNT), F.min(_SEQ).alias(_FIRST)
+        )
+        before = Window.partitionBy(*group_cols).orderBy(_TASK).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        prefix = per_task.select(
+            *group_cols,
+            _TASK,
+            _FIRST,
+            F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_BEFORE),
+        )
+        bound = None if tags.max_groups is None else tags.max_groups + tags.n_ranges
+    joined = join_small(tags.ranged, prefix, [*group_cols, _TASK], known_rows=bound, null_safe=True)
     return joined.withColumn(
         out_col, (F.col(_BEFORE) + (F.col(_SEQ) - F.col(_FIRST)) + 1).cast("long")
     ).drop(_TASK, _SEQ, _FIRST, _BEFORE)
 
 
+def number_with_totals(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str | Column],
+    out_col: str = "row_no",
+    num_ranges: int | None = None,
+    max_groups: int | None = None,
+) -> tuple[DataFrame, dict | None]:
+    """``number_within`` that also returns each group's row count when it is known.
+
+    The counts (a dict from the tuple of group values to rows) come for free when the
+    per-task table is small enough to sum on the driver, which needs ``max_groups``;
+    otherwise None is returned in their place.
+    """
+    tags = tag_ranges(df, group_cols, order_cols, num_ranges, max_groups)
+    return apply_numbers(tags, out_col), tags.totals
+
+
 def group_totals(df: DataFrame, group_cols: list[str], out_col: str = "n_rows") -> DataFrame:
     """Row count per group, aggregated map-side first so hot groups cost nothing extra."""
     return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out_col))

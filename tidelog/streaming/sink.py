@@ -67,20 +67,26 @@ def start_writer(
     key = writer_key(writer_id, checkpoint)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_null_keys(batch_df, key_col)
-        if quarantine_dir is not None:
-            target = f"{quarantine_dir.rstrip('/')}/batch-{batch_id:012d}"
-            if not HadoopFS(batch_df.sparkSession).exists(target):
-                rejected.write.parquet(target)
-        result = append(
-            as_records(accepted, key_col),
-            table,
-            writer_id=key,
-            batch_id=batch_id,
-            order_by=order_by,
-            columns=listed,
-            rows_per_file=count,
-        )
+        # The micro-batch is read twice (quarantine and append); keep it cached meanwhile.
+        # A lost cache block is recomputed from the same source files.
+        batch_df.persist()
+        try:
+            accepted, rejected = split_null_keys(batch_df, key_col)
+            if quarantine_dir is not None:
+                target = f"{quarantine_dir.rstrip('/')}/batch-{batch_id:012d}"
+                if not HadoopFS(batch_df.sparkSession).exists(target):
+                    rejected.write.parquet(target)
+            result = append(
+                as_records(accepted, key_col),
+                table,
+                writer_id=key,
+                batch_id=batch_id,
+                order_by=order_by,
+                columns=listed,
+                rows_per_file=count,
+            )
+        finally:
+            batch_df.unpersist()
         if on_batch_written is not None:
             on_batch_written(batch_id, result)
 

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import KEY, OFFSET, PARTITION, WRITE_TS, key_partition
-from tidelog.operators.joins import join_small
-from tidelog.operators.numbering import number_within
+from tidelog.operators.numbering import apply_numbers, tag_ranges
 from tidelog.sources.catalog import LakeTable
 from tidelog.table.layout import TableLog, batch_dir_name, check_writer_id
 
@@ -115,30 +114,29 @@ def append(
     check_writer_id(writer_id)
     spark = df.sparkSession
     log = TableLog(spark, table)
+    if log.is_committed(writer_id, batch_id):
+        seq, last = log.last_offsets()
+        return AppendResult(False, 0, seq, last)
     with_order, order_names = _ordered_input(df, order_by)
     shaped = route(project_columns(with_order, table, columns), table)
-    if shaped.where(F.col(KEY).isNull()).limit(1).count():
+    # Ordering rows does not depend on the stored offsets, so it runs before the lock.
+    tags = tag_ranges(
+        shaped,
+        [PARTITION],
+        [F.col(n) for n in order_names] or [F.col(KEY)],
+        max_groups=table.partition_count + 1,
+    )
+    if (None,) in tags.totals:
         raise AppendError("rows with a null key cannot be written")
+    counts = {int(k[0]): int(v) for k, v in tags.totals.items()}
     with log.locked():
         if log.is_committed(writer_id, batch_id):
             seq, last = log.last_offsets()
             return AppendResult(False, 0, seq, last)
         seq, base = log.last_offsets()
-        bases = spark.createDataFrame(
-            [(p, o) for p, o in base.items()], f"{PARTITION} int, _base long"
-        )
-        numbered = number_within(
-            shaped,
-            [PARTITION],
-            [F.col(n) for n in order_names] or [F.col(KEY)],
-            "_row_no",
-            max_groups=table.partition_count + 1,
-        )
-        addressed = join_small(
-            numbered, bases, on=[PARTITION], how="left", known_rows=len(base)
-        ).withColumn(OFFSET, F.col("_base") + F.col("_row_no"))
+        addressed = apply_numbers(tags, OFFSET, {(p,): o for p, o in base.items()})
         return _write_and_commit(
-            addressed, table, log, seq, base, writer_id, batch_id, rows_per_file
+            addressed, table, log, seq, base, writer_id, batch_id, rows_per_file, counts=counts
         )
 
 
@@ -179,7 +177,13 @@ def _write_and_commit(
     batch_id: int,
     rows_per_file: int | None,
     dense: bool = True,
+    counts: dict[int, int] | None = None,
 ) -> AppendResult:
+    """Write staged rows, check them, and commit them with one rename.
+
+    ``counts`` (rows per partition, known exactly from numbering) replaces reading the
+    staged address columns back; without it the staged files are checked.
+    """
     spark = addressed.sparkSession
     out_cols = [PARTITION, OFFSET, KEY, WRITE_TS, *table.spec.columns]
     staged = addressed.withColumn(WRITE_TS, now_utc()).select(*out_cols)
@@ -189,34 +193,53 @@ def _write_and_commit(
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
     try:
         writer.parquet(staging)
-        stats = (
-            spark.read.parquet(staging)
-            .groupBy(PARTITION)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.min(OFFSET).alias("lo"),
-                F.max(OFFSET).alias("hi"),
-                F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_keys"),
-            )
-            .collect()
-        )
-        last = dict(base)
-        total = 0
-        for row in stats:
-            if row["null_keys"] or row[PARTITION] is None:
-                raise AppendError("rows with a null key cannot be written")
-            p = int(row[PARTITION])
-            if not 0 <= p < table.partition_count:
-                raise AppendError(f"partition {p} is outside 0..{table.partition_count - 1}")
-            if row["lo"] <= base.get(p, -1):
-                raise AppendError(f"offsets of partition {p} would overlap stored records")
-            if dense and row["hi"] - base.get(p, -1) != row["n"]:
-                raise AppendError(f"offsets of partition {p} are not dense")
-            last[p] = max(last.get(p, -1), int(row["hi"]))
-            total += int(row["n"])
+        if counts is not None:
+            last = dict(base)
+            for p, n in counts.items():
+                if not 0 <= p < table.partition_count:
+                    raise AppendError(f"partition {p} is outside 0..{table.partition_count - 1}")
+                last[p] = base.get(p, -1) + n
+            total = sum(counts.values())
+        else:
+            last, total = _check_staged(spark, staging, table, base, dense)
     except Exception:
         log.fs.delete(staging)
         raise
+    return _commit(log, staging, seq, last, total, writer_id, batch_id, base)
+
+
+def _check_staged(spark, staging: str, table: LakeTable, base: dict[int, int], dense: bool):
+    """Read the staged address columns back and check partitions, keys and offsets."""
+    stats = (
+        spark.read.parquet(staging)
+        .groupBy(PARTITION)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(OFFSET).alias("lo"),
+            F.max(OFFSET).alias("hi"),
+            F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_keys"),
+        )
+        .collect()
+    )
+    last = dict(base)
+    total = 0
+    for row in stats:
+        if row["null_keys"] or row[PARTITION] is None:
+            raise AppendError("rows with a null key cannot be written")
+        p = int(row[PARTITION])
+        if not 0 <= p < table.partition_count:
+            raise AppendError(f"partition {p} is outside 0..{table.partition_count - 1}")
+        if row["lo"] <= base.get(p, -1):
+            raise AppendError(f"offsets of partition {p} would overlap stored records")
+        if dense and row["hi"] - base.get(p, -1) != row["n"]:
+            raise AppendError(f"offsets of partition {p} are not dense")
+        last[p] = max(last.get(p, -1), int(row["hi"]))
+        total += int(row["n"])
+    return last, total
+
+
+def _commit(log: TableLog, staging: str, seq: int, last: dict, total: int, writer_id: str,
+            batch_id: int, base: dict) -> AppendResult:
     if total == 0:
         log.fs.delete(staging)
         return AppendResult(False, 0, seq, base)
