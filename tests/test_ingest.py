@@ -56,3 +56,14 @@ def test_concurrent_writers_keep_offsets_dense(spark, sf001):
     assert dense.where("n != mx + 1 OR n != d").count() == 0
     routed = got.withColumn("p", key_partition("log_key", 8))
     assert routed.where("p != log_partition").count() == 0
+
+
+def test_live_buffer_flushes_at_count_and_on_timer(spark, sf001):
+    flushes = ingest.live_flush_wall_clock(spark, sf001).collect()
+    accepted = Store(sf001).feed(spark, "w_cart").where("rec_key IS NOT NULL").count()
+    assert sum(f.n_rows for f in flushes) == accepted
+    assert all(f.n_rows <= 250 for f in flushes)
+    assert all(f.n_rows == 250 for f in flushes if f.reason == "count")
+    for p in {f.log_partition for f in flushes}:
+        numbers = sorted(f.flush_no for f in flushes if f.log_partition == p)
+        assert numbers == list(range(len(numbers)))

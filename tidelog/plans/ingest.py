@@ -7,6 +7,8 @@ checkpoint folder, then returns the table (or a count of it) read back.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tidelog.functions import KEY, OFFSET, PARTITION
 from tidelog.session import new_work_dir
 from tidelog.sources.catalog import LakeTable
 from tidelog.sources.store import FEED_SCHEMA, Store
+from tidelog.streaming.buffer import start_buffered_writer
 from tidelog.streaming.sink import start_writer
 from tidelog.table.writer import ARRIVAL_ORDER, WriterConfig, fresh_table, load_writer
 
@@ -120,3 +123,54 @@ def concurrent_writers_one_table(
     for q in queries:
         q.awaitTermination()
     return table_rows(spark, table)
+
+
+def live_flush_wall_clock(
+    spark: SparkSession, folder: str, writer_id: str = "w_cart", trigger_ms: int = 1000
+) -> DataFrame:
+    """Buffer a writer's live feed per partition; flush at its count or on its timer.
+
+    The feed is read as a stream; null-key rows go to a quarantine folder by a companion
+    query. The run stops once every accepted row is in the table. Returns one row per
+    flush: partition, flush number, the rule that fired (count or time), rows and the
+    receive numbers it spans.
+    """
+    store = Store(folder)
+    cfg = load_writer(spark, store, writer_id)
+    work = new_work_dir(spark, f"live-flush-{writer_id}")
+    table = fresh_table(spark, store, cfg.target_table, f"{work}/table")
+    path = store.path("ingest_feed")
+    rejected = (
+        feed_stream(spark, path, writer_id).where(F.col("rec_key").isNull())
+        .writeStream.option("checkpointLocation", f"{work}/checkpoint-quarantine")
+        .trigger(availableNow=True).format("parquet").start(f"{work}/quarantine")
+    )
+    expected = store.feed(spark, writer_id).where(F.col("rec_key").isNotNull()).count()
+    query = start_buffered_writer(
+        feed_stream(spark, path, writer_id).where(F.col("rec_key").isNotNull()),
+        table,
+        f"{work}/checkpoint",
+        writer_id=writer_id,
+        columns=list(cfg.insert_columns),
+        count=cfg.count,
+        interval_ms=cfg.interval_ms,
+        report_dir=f"{work}/flushes",
+        trigger_ms=trigger_ms,
+    )
+    deadline = time.monotonic() + 5 * cfg.interval_ms / 1000 + 120
+    try:
+        while table.read(spark, columns=[]).count() < expected:
+            if query.exception() is not None:
+                raise query.exception()
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"live writer {writer_id} did not flush all rows in time")
+            time.sleep(trigger_ms / 1000)
+    finally:
+        query.stop()
+        rejected.awaitTermination()
+    flushes = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/flushes")
+    return flushes.groupBy(PARTITION, "flush_no", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("recv_seq").alias("first_recv_seq"),
+        F.max("recv_seq").alias("last_recv_seq"),
+    )
