@@ -179,3 +179,19 @@ def test_poll_takes_next_records_after_gaps(spark):
     table = stored(spark, [(0, o, "a") for o in (0, 5, 6, 20, 21, 40)])
     got = poll(spark, table, {0: 5}, 2).orderBy("rank").collect()
     assert [(r.log_offset, r.rank) for r in got] == [(6, 1), (20, 2)]
+
+
+def test_append_with_many_ranges_counts_partitions_instead(spark, monkeypatch):
+    import tidelog.operators.numbering as numbering
+
+    monkeypatch.setattr(numbering, "DRIVER_PREFIX_ROWS", 1)
+    table = fresh(spark)
+    append(_rows(spark, ["a", "b", "a", "c", "d"]), table, "w1", 0, order_by=["seq"])
+    append(_rows(spark, ["a", "e"]), table, "w1", 1, order_by=["seq"])
+    got = table.read(spark, columns=[])
+    dense = got.groupBy("log_partition").agg(
+        F.count("*").alias("n"), F.max("log_offset").alias("hi"), F.count_distinct("log_offset").alias("d")
+    )
+    assert got.count() == 7 and dense.where("hi != n - 1 OR d != n").count() == 0
+    with pytest.raises(AppendError):
+        append(_rows(spark, ["a", None]), table, "w1", 2, order_by=["seq"])

@@ -36,8 +36,9 @@ def _as_cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-# Largest per-task count table (groups x tasks) whose prefix sums are taken on the driver.
-DRIVER_PREFIX_ROWS = 100_000
+# Largest per-task count table whose prefix sums are taken on the driver. Ranges are
+# contiguous in (group, order), so the table has at most groups + tasks - 1 rows.
+DRIVER_PREFIX_ROWS = 200_000
 
 
 def number_within(
@@ -94,7 +95,7 @@ def tag_ranges(
         .checkpoint(eager=True)
     )
     per_task, totals = None, None
-    if max_groups is not None and (max_groups + 1) * n_ranges <= DRIVER_PREFIX_ROWS:
+    if max_groups is not None and max_groups + n_ranges <= DRIVER_PREFIX_ROWS:
         counts = ranged.groupBy(*group_cols, _TASK).agg(
             F.count(F.lit(1)).alias(_COUNT), F.min(_SEQ).alias(_FIRST)
         )

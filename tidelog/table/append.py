@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import KEY, OFFSET, PARTITION, WRITE_TS, key_partition
+from tidelog.operators.joins import join_small
 from tidelog.operators.numbering import apply_numbers, tag_ranges
 from tidelog.sources.catalog import LakeTable
 from tidelog.table.layout import TableLog, batch_dir_name, check_writer_id
@@ -126,15 +127,28 @@ def append(
         [F.col(n) for n in order_names] or [F.col(KEY)],
         max_groups=table.partition_count + 1,
     )
-    if (None,) in tags.totals:
+    totals = tags.totals
+    if totals is None:
+        # Too many ranges and partitions to sum on the driver: count per partition instead.
+        totals = {
+            (r[PARTITION],): int(r["n"])
+            for r in tags.ranged.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+    if (None,) in totals:
         raise AppendError("rows with a null key cannot be written")
-    counts = {int(k[0]): int(v) for k, v in tags.totals.items()}
+    counts = {int(k[0]): int(v) for k, v in totals.items()}
     with log.locked():
         if log.is_committed(writer_id, batch_id):
             seq, last = log.last_offsets()
             return AppendResult(False, 0, seq, last)
         seq, base = log.last_offsets()
-        addressed = apply_numbers(tags, OFFSET, {(p,): o for p, o in base.items()})
+        if tags.per_task is not None:
+            addressed = apply_numbers(tags, OFFSET, {(p,): o for p, o in base.items()})
+        else:
+            bases = spark.createDataFrame(sorted(base.items()), f"{PARTITION} int, _base long")
+            addressed = join_small(
+                apply_numbers(tags, "_row_no"), bases, on=[PARTITION], how="left", known_rows=len(base)
+            ).withColumn(OFFSET, F.col("_base") + F.col("_row_no"))
         return _write_and_commit(
             addressed, table, log, seq, base, writer_id, batch_id, rows_per_file, counts=counts
         )
