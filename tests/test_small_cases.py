@@ -195,3 +195,54 @@ def test_append_with_many_ranges_counts_partitions_instead(spark, monkeypatch):
     assert got.count() == 7 and dense.where("hi != n - 1 OR d != n").count() == 0
     with pytest.raises(AppendError):
         append(_rows(spark, ["a", None]), table, "w1", 2, order_by=["seq"])
+
+
+def _feed_rows(spark, folder, keys, start=0):
+    rows = [(start + i, "w", datetime(2026, 3, 2) + timedelta(seconds=start + i), start + i, k, None,
+             None, "paid", float(i), None, None, None) for i, k in enumerate(keys)]
+    from tidelog.sources.store import FEED_SCHEMA
+
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_stream_writer_files_never_exceed_the_flush_count(spark):
+    from tidelog.plans.ingest import feed_stream
+
+    landing = tempfile.mkdtemp(prefix="run-landing-") + "/feed"
+    _feed_rows(spark, landing, ["a", "b", "c", "d", "e", None, "a", "b", "c"])
+    table = fresh(spark)
+    work = tempfile.mkdtemp(prefix="run-writer-")
+    query = start_writer(
+        feed_stream(spark, landing, "w"), table, f"{work}/ck", "w", columns=["kind", "amount"],
+        order_by=["arrival_ts", "recv_seq"], count=2, quarantine_dir=f"{work}/quarantine",
+    )
+    query.awaitTermination()
+    got = table.read(spark, columns=["amount"]).withColumn("file", F.input_file_name())
+    assert got.count() == 8
+    assert max(r["count"] for r in got.groupBy("file").count().collect()) <= 2
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/quarantine").count() == 1
+
+
+def test_copy_rerun_from_its_checkpoint_copies_only_new_records(spark):
+    source = stored(spark, [(p, o, f"k{p}") for p in range(4) for o in range(3)])
+    target = fresh(spark)
+    ck = tempfile.mkdtemp(prefix="run-copy-") + "/ck"
+
+    def run():
+        stream = source.read_stream(spark, columns=["kind", "amount"]).select(
+            F.col("log_key").alias("rec_key"), "kind", "amount",
+            F.col("log_partition").alias("src_p"), F.col("log_offset").alias("src_o"),
+        )
+        start_writer(stream, target, ck, "copy", order_by=["src_p", "src_o"]).awaitTermination()
+
+    run()
+    assert target.read(spark, columns=[]).count() == 12
+    more = spark.createDataFrame(
+        [(p, 3, f"k{p}", "y", 2.0) for p in range(4)],
+        "log_partition int, log_offset long, log_key string, kind string, amount double",
+    )
+    import_records(more, source, writer_id="more", batch_id=1)
+    run()
+    got = target.read(spark, columns=["kind"])
+    assert got.count() == 16
+    assert got.where("kind = 'y'").count() == 4
