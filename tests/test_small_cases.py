@@ -246,3 +246,23 @@ def test_copy_rerun_from_its_checkpoint_copies_only_new_records(spark):
     got = target.read(spark, columns=["kind"])
     assert got.count() == 16
     assert got.where("kind = 'y'").count() == 4
+
+
+def test_stream_regrouped_by_key_keeps_each_key_in_one_task(spark):
+    keys = ["a", "b", "c", "d", "e"]
+    table = stored(spark, [(p, o, keys[(p + o) % 5]) for p in range(4) for o in range(10)])
+    consumer = Consumer(spark, table, tempfile.mkdtemp(prefix="run-ck-"))
+    got = consumer.read_to_end(tempfile.mkdtemp(prefix="run-out-"), columns=[], by_key=True)
+    per_key = got.withColumn("file", F.input_file_name()).groupBy("log_key").agg(
+        F.count_distinct("file").alias("files"), F.count("*").alias("n")
+    )
+    assert per_key.where("files != 1").count() == 0
+    assert got.count() == 40
+
+
+def test_positions_after_a_read(spark):
+    from tidelog.operators.positions import positions_after
+
+    delivered = spark.createDataFrame([(0, 4), (0, 7), (2, 1)], "log_partition int, log_offset long")
+    got = {r.log_partition: r.last_offset for r in positions_after(delivered, {1: 5, 9: 3}, 3).collect()}
+    assert got == {0: 7, 1: 5, 2: 1}

@@ -113,3 +113,18 @@ def offsets_predicate(starts: dict[int, int], num_partitions: int):
         term = (F.col(PARTITION) == F.lit(p)) & (F.col(OFFSET) > F.lit(s))
         cond = term if cond is None else (cond | term)
     return (F.col(OFFSET) > F.lit(lowest)) & cond, resolved
+
+
+def positions_after(delivered: DataFrame, starts: dict[int, int] | None, num_partitions: int) -> DataFrame:
+    """Positions after a read: per partition 0..n-1, the largest delivered offset, or the
+    start (-1 when none) where nothing was delivered. A valid start for the next read."""
+    spark = delivered.sparkSession
+    resolved = {p: NOTHING_READ for p in range(num_partitions)}
+    for p, s in (starts or {}).items():
+        if s is not None and 0 <= int(p) < num_partitions:
+            resolved[int(p)] = int(s)
+    base = spark.createDataFrame(sorted(resolved.items()), f"{PARTITION} int, _start long")
+    hi = delivered.groupBy(PARTITION).agg(F.max(OFFSET).alias("_hi"))
+    return base.join(hi, on=PARTITION, how="left").select(
+        PARTITION, F.greatest(F.coalesce("_hi", "_start"), F.col("_start")).alias("last_offset")
+    )

@@ -56,6 +56,7 @@ def write_batch_once(
     ordered: bool = True,
     tasks: int | None = None,
     partitions: list[int] | None = None,
+    order_cols: tuple[str, ...] = (PARTITION, OFFSET),
 ) -> tuple[str, bool, dict[int, tuple[int, int]] | None]:
     """Write one micro-batch as ``batch-<id>`` unless it is already there.
 
@@ -79,7 +80,7 @@ def write_batch_once(
     if ordered:
         # Sorting within each task keeps every written file in (partition, offset) order
         # without shuffling the stream.
-        out = out.sortWithinPartitions(PARTITION, OFFSET)
+        out = out.sortWithinPartitions(*order_cols)
     staging = f"{out_dir.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     out.write.parquet(staging)
     if not fs.rename(staging, target):
@@ -104,6 +105,7 @@ def deliver_stream(
     query_name: str | None = None,
     processing_time: str | None = None,
     partitions: list[int] | None = None,
+    order_cols: tuple[str, ...] = (PARTITION, OFFSET),
 ) -> StreamingQuery:
     """Start a query that delivers every micro-batch of ``stream_df`` into ``out_dir``.
 
@@ -117,7 +119,8 @@ def deliver_stream(
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         folder, _, stats = write_batch_once(
-            batch_df, out_dir, batch_id, ordered=ordered, tasks=tasks, partitions=partitions
+            batch_df, out_dir, batch_id, ordered=ordered, tasks=tasks, partitions=partitions,
+            order_cols=order_cols,
         )
         if after_batch is not None:
             after_batch(folder, batch_id, stats)
