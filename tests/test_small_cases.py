@@ -266,3 +266,30 @@ def test_positions_after_a_read(spark):
     delivered = spark.createDataFrame([(0, 4), (0, 7), (2, 1)], "log_partition int, log_offset long")
     got = {r.log_partition: r.last_offset for r in positions_after(delivered, {1: 5, 9: 3}, 3).collect()}
     assert got == {0: 7, 1: 5, 2: 1}
+
+
+def test_consumer_crash_after_delivery_restarts_without_loss_or_repeat(spark, monkeypatch):
+    # Several appends, so the stream has several files to take one at a time.
+    table = fresh(spark)
+    for b in range(4):
+        append(_rows(spark, [f"k{b}-{i}" for i in range(5)]), table, "w", b, order_by=["seq"])
+    ck = tempfile.mkdtemp(prefix="run-ck-")
+    out = tempfile.mkdtemp(prefix="run-out-")
+    calls = {"n": 0}
+    real = Consumer.apply_stats
+
+    def fail_second_save(self, stats):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up crash after the output is written")
+        return real(self, stats)
+
+    monkeypatch.setattr(Consumer, "apply_stats", fail_second_save)
+    with pytest.raises(Exception):
+        Consumer(spark, table, ck).read_to_end(out, columns=[], max_files_per_trigger=1)
+    monkeypatch.setattr(Consumer, "apply_stats", real)
+    restarted = Consumer(spark, table, ck)
+    got = restarted.read_to_end(out, columns=[], max_files_per_trigger=1)
+    pairs = [(r.log_partition, r.log_offset) for r in got.collect()]
+    assert len(pairs) == len(set(pairs)) == 20
+    assert restarted.backlog(columns=[]).count() == 0

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from tidelog.operators.joins import join_small
 from tidelog.session import checkpoint_root
@@ -87,13 +88,19 @@ def tag_ranges(
     order = _as_cols(order_cols)
     groups = _as_cols(group_cols)
     checkpoint_root(spark)
-    ranged = (
+    tagged = (
         df.repartitionByRange(n_ranges, *groups, *order)
         .sortWithinPartitions(*groups, *order)
         .withColumn(_TASK, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    # Writing a checkpoint recomputes its input after the first pass; keeping the sorted,
+    # tagged rows cached meanwhile spares a second sort.
+    tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = tagged.checkpoint(eager=True)
+    finally:
+        tagged.unpersist()
     per_task, totals = None, None
     if max_groups is not None and max_groups + n_ranges <= DRIVER_PREFIX_ROWS:
         counts = ranged.groupBy(*group_cols, _TASK).agg(
