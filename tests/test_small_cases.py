@@ -293,3 +293,51 @@ def test_consumer_crash_after_delivery_restarts_without_loss_or_repeat(spark, mo
     pairs = [(r.log_partition, r.log_offset) for r in got.collect()]
     assert len(pairs) == len(set(pairs)) == 20
     assert restarted.backlog(columns=[]).count() == 0
+
+
+def test_positions_restore_from_newest_full_save(spark, monkeypatch):
+    import tidelog.sources.consumer as consumer_module
+
+    monkeypatch.setattr(consumer_module, "FULL_SAVE_EVERY", 3)
+    table = stored(spark, [(p, o, "a") for p in range(4) for o in range(10)])
+    ck = tempfile.mkdtemp(prefix="run-ck-")
+    c = Consumer(spark, table, ck, start_offsets={0: 2})
+    for step in range(7):
+        c.save_positions({step % 4: step})
+    expected = c.positions()
+    names = sorted(n for n in c.fs.list_names(c.state_dir) if n.startswith("save-"))
+    assert [n for n in names if n.endswith("-full.json")] == [
+        "save-000000000000-full.json", "save-000000000003-full.json", "save-000000000006-full.json"
+    ]
+    assert Consumer(spark, table, ck).positions() == expected
+
+
+def test_restart_after_out_of_order_files_loses_nothing(spark, monkeypatch):
+    import os
+
+    spec = TableSpec("one", 1, "k", ("kind", "amount"), ("string", "double"))
+    table = stored(spark, [(0, o, "a") for o in range(5)], spec)
+    later = spark.createDataFrame(
+        [(0, o, "a", "x", 1.0) for o in range(5, 10)],
+        "log_partition int, log_offset long, log_key string, kind string, amount double",
+    )
+    import_records(later, table, writer_id="later", batch_id=1)
+    # Give the later append's files older modification times, so the file source takes
+    # them first.
+    for folder in os.listdir(table.data_path):
+        stamp = 1_600_000_000 if "__later__" in folder else 1_700_000_000
+        for name in os.listdir(os.path.join(table.data_path, folder)):
+            os.utime(os.path.join(table.data_path, folder, name), (stamp, stamp))
+    ck, out = tempfile.mkdtemp(prefix="run-ck-"), tempfile.mkdtemp(prefix="run-out-")
+    real = Consumer.apply_stats
+
+    def crash_once(self, stats):
+        monkeypatch.setattr(Consumer, "apply_stats", real)
+        real(self, stats)
+        raise RuntimeError("made-up crash after the first delivered micro-batch")
+
+    monkeypatch.setattr(Consumer, "apply_stats", crash_once)
+    with pytest.raises(Exception):
+        Consumer(spark, table, ck).read_to_end(out, columns=[], max_files_per_trigger=1)
+    got = Consumer(spark, table, ck).read_to_end(out, columns=[], max_files_per_trigger=1)
+    assert sorted(r.log_offset for r in got.collect()) == list(range(10))

@@ -25,7 +25,7 @@ def batch_folder(out_dir: str, batch_id: int) -> str:
 
 # Up to this many partitions, a delivered micro-batch's per-partition stats are observed
 # while it is written; beyond it they are read back from the written files.
-OBSERVED_PARTITION_LIMIT = 256
+OBSERVED_PARTITION_LIMIT = 32
 
 
 def partition_stats_exprs(partitions: list[int]) -> list:
