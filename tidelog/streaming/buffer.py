@@ -121,7 +121,8 @@ def start_buffered_writer(
     per flushed record (partition, flush number, reason) goes to ``report_dir``.
     """
     spark = stream_df.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    provider_key = "spark.sql.streaming.stateStore.providerClass"
+    previous_provider = spark.conf.get(provider_key, None)
     payload = [c for c in columns]
     schema = stream_df.select(F.col(key_col).alias("log_key"), *payload).schema
     buffered = stream_df.select(
@@ -155,9 +156,18 @@ def start_buffered_writer(
         finally:
             batch_df.unpersist()
 
-    return (
-        flushed.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{int(trigger_ms)} milliseconds")
-        .start()
-    )
+    # The state store is chosen when the query starts (and kept in its checkpoint), so the
+    # session setting is only changed for the start.
+    spark.conf.set(provider_key, STATE_STORE_PROVIDER)
+    try:
+        return (
+            flushed.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=f"{int(trigger_ms)} milliseconds")
+            .start()
+        )
+    finally:
+        if previous_provider is None:
+            spark.conf.unset(provider_key)
+        else:
+            spark.conf.set(provider_key, previous_provider)
