@@ -14,6 +14,7 @@ CASES = [
     (inspect_jobs.key_locator, inspect_jobs.KEY_PLACEMENT_SQL),
     (inspect_jobs.record_metadata, inspect_jobs.AUDIT_METADATA_SQL),
     (inspect_jobs.repartition_by_key, inspect_jobs.METER_KEY_GROUPS_SQL),
+    (inspect_jobs.replayed_records, inspect_jobs.REPLAYED_RECORDS_SQL),
     (position_jobs.validate_consumer_options, position_jobs.CONSUMER_CHECK_SQL),
     (position_jobs.restore_positions_from_state, position_jobs.RESTORED_POSITIONS_SQL),
     (position_jobs.resolve_start_positions, position_jobs.START_POSITIONS_SQL),

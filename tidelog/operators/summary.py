@@ -89,3 +89,24 @@ def consumer_backlog(starts: DataFrame, records: DataFrame, known_rows: int | No
             F.coalesce("backlog", F.lit(0)).cast("long").alias("backlog"),
         )
     )
+
+
+def replayed_records(records: DataFrame, payload_cols: list[str]) -> DataFrame:
+    """Records stored more than once in one partition: same key and same payload.
+
+    A writer that replays a batch stores its records again at later offsets. One row per
+    (table, partition, key, payload) stored more than once, with the first and last offset
+    and the number of copies. Nulls compare equal. This is an aggregation, so a large group
+    of copies is combined map-side like any other.
+    """
+    keys = [TABLE_NAME, PARTITION, KEY, *payload_cols]
+    return (
+        records.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(OFFSET).alias("first_offset"),
+            F.max(OFFSET).alias("last_offset"),
+        )
+        .where(F.col("copies") > 1)
+        .select(TABLE_NAME, PARTITION, KEY, "first_offset", "last_offset", "copies")
+    )

@@ -72,3 +72,23 @@ def repartition_by_key(spark: SparkSession, folder: str, table_name: str = "mete
     return regroup.key_task_counts(regrouped).select(
         KEY, F.col("n_rows").cast("long"), F.col("n_tasks").cast("long")
     )
+
+
+REPLAYED_RECORDS_SQL = """
+SELECT table_name, log_partition, log_key, min(log_offset) AS first_offset,
+       max(log_offset) AS last_offset, count(*) AS copies
+FROM lake_log
+GROUP BY table_name, log_partition, log_key, event_time, source, kind, amount, attrs, tags, origin
+HAVING count(*) > 1
+"""
+
+
+def replayed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and partition, keys whose record (key and payload) is stored more than once.
+
+    Replayed writes store a record again at a later offset; this report finds them across
+    the whole log without collecting any group.
+    """
+    store = Store(folder)
+    payload = ["event_time", "source", "kind", "amount", "attrs", "tags", "origin"]
+    return summary.replayed_records(store.records(spark), payload)
