@@ -341,3 +341,17 @@ def test_restart_after_out_of_order_files_loses_nothing(spark, monkeypatch):
         Consumer(spark, table, ck).read_to_end(out, columns=[], max_files_per_trigger=1)
     got = Consumer(spark, table, ck).read_to_end(out, columns=[], max_files_per_trigger=1)
     assert sorted(r.log_offset for r in got.collect()) == list(range(10))
+
+
+def test_stream_micro_batches_bounded_by_bytes(spark, monkeypatch):
+    import tidelog.sources.consumer as consumer_module
+
+    table = fresh(spark)
+    for b in range(3):
+        append(_rows(spark, [f"k{b}-{i}" for i in range(4)]), table, "w", b, order_by=["seq"])
+    monkeypatch.setattr(consumer_module, "STREAM_BYTES_PER_TRIGGER", 1)
+    got = Consumer(spark, table, tempfile.mkdtemp(prefix="run-ck-")).read_to_end(
+        tempfile.mkdtemp(prefix="run-out-"), columns=[]
+    )
+    assert got.count() == 12
+    assert got.select("batch_id").distinct().count() > 1

@@ -10,7 +10,7 @@ address columns reach the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +33,6 @@ ADDRESS_FIELDS = [
     StructField(WRITE_TS, TimestampNTZType()),
 ]
 
-CATALOG_SCHEMA = (
-    "table_name string, partition_count int, key_column string, columns array<string>, "
-    "column_types array<string>, created_at timestamp_ntz, retention_days int"
-)
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """What a table is: its name, partition count, key column and payload columns.
@@ -131,7 +125,6 @@ class LakeTable:
     data_path: str
     shared: bool = False
     root: str | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def name(self) -> str:
@@ -169,13 +162,20 @@ class LakeTable:
         spark: SparkSession,
         columns: list[str] | None = None,
         max_files_per_trigger: int | None = None,
+        max_bytes_per_trigger: int | None = None,
     ) -> DataFrame:
-        """The stored records as a streaming DataFrame that also picks up later appends."""
+        """The stored records as a streaming DataFrame that also picks up later appends.
+
+        A micro-batch takes at most ``max_files_per_trigger`` files, or else at most
+        ``max_bytes_per_trigger`` bytes of files (Spark allows only one of the two).
+        """
         reader = spark.readStream.schema(self.read_schema(columns)).option(
             "recursiveFileLookup", "true"
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        elif max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
         return self._finish(reader.parquet(self.data_path))
 
 
