@@ -73,6 +73,12 @@ class RangeTags:
     max_groups: int | None
     per_task: list | None
     totals: dict | None
+    cached: bool = False
+
+    def release(self) -> None:
+        """Drop the cached rows of a ``keep="cache"`` tagging once the caller is done."""
+        if self.cached:
+            self.ranged.unpersist()
 
 
 def tag_ranges(
@@ -81,8 +87,19 @@ def tag_ranges(
     order_cols: list[str | Column],
     num_ranges: int | None = None,
     max_groups: int | None = None,
+    keep: str = "checkpoint",
 ) -> RangeTags:
-    """First half of numbering: range-partition, sort, tag and checkpoint the rows."""
+    """First half of numbering: range-partition, sort, tag and keep the rows.
+
+    ``keep="checkpoint"`` writes the tagged rows to the shared checkpoint folder, so the
+    result can be used lazily for as long as needed. ``keep="cache"`` only caches them, for
+    a caller that finishes with them right away and then calls ``release()``: a lost
+    cached block is recomputed through the same range exchange (same bounds), and
+    re-sorting can only reorder rows with equal sort keys, which keeps the numbering a
+    one-to-one map onto 1..n.
+    """
+    if keep not in ("checkpoint", "cache"):
+        raise ValueError("keep must be 'checkpoint' or 'cache'")
     spark = df.sparkSession
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _as_cols(order_cols)
@@ -97,10 +114,13 @@ def tag_ranges(
     # Writing a checkpoint recomputes its input after the first pass; keeping the sorted,
     # tagged rows cached meanwhile spares a second sort.
     tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = tagged.checkpoint(eager=True)
-    finally:
-        tagged.unpersist()
+    if keep == "cache":
+        ranged = tagged
+    else:
+        try:
+            ranged = tagged.checkpoint(eager=True)
+        finally:
+            tagged.unpersist()
     per_task, totals = None, None
     if max_groups is not None and max_groups + n_ranges <= DRIVER_PREFIX_ROWS:
         counts = ranged.groupBy(*group_cols, _TASK).agg(
@@ -114,7 +134,9 @@ def tag_ranges(
         for r in per_task:
             key = r[: len(group_cols)]
             totals[key] = totals.get(key, 0) + r[-2]
-    return RangeTags(ranged, list(group_cols), n_ranges, max_groups, per_task, totals)
+    return RangeTags(
+        ranged, list(group_cols), n_ranges, max_groups, per_task, totals, cached=keep == "cache"
+    )
 
 
 def apply_numbers(tags: RangeTags, out_col: str, start_by_group: dict | None = None) -> DataFrame:

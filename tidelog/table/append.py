@@ -126,7 +126,17 @@ def append(
         [PARTITION],
         [F.col(n) for n in order_names] or [F.col(KEY)],
         max_groups=table.partition_count + 1,
+        keep="cache",
     )
+    try:
+        return _number_and_commit(tags, table, log, writer_id, batch_id, rows_per_file)
+    finally:
+        tags.release()
+
+
+def _number_and_commit(tags, table: LakeTable, log: TableLog, writer_id: str, batch_id: int,
+                       rows_per_file: int | None) -> AppendResult:
+    spark = tags.ranged.sparkSession
     totals = tags.totals
     if totals is None:
         # Too many ranges and partitions to sum on the driver: count per partition instead.
