@@ -355,3 +355,15 @@ def test_stream_micro_batches_bounded_by_bytes(spark, monkeypatch):
     )
     assert got.count() == 12
     assert got.select("batch_id").distinct().count() > 1
+
+
+def test_many_partitions_use_a_joined_start_table(spark):
+    spec = TableSpec("wide", 300, "k", ("kind", "amount"), ("string", "double"))
+    table = stored(spark, [(p, o, f"k{p}") for p in (0, 150, 299) for o in range(4)], spec)
+    starts = {0: 1, 150: 3, 299: None, 400: 2}
+    got = sorted((r.log_partition, r.log_offset) for r in records_after(spark, table, starts).collect())
+    assert got == [(0, 2), (0, 3)] + [(299, o) for o in range(4)]
+    consumer = Consumer(spark, table, tempfile.mkdtemp(prefix="run-ck-"), start_offsets=starts)
+    streamed = consumer.read_to_end(tempfile.mkdtemp(prefix="run-out-"), columns=[])
+    assert sorted((r.log_partition, r.log_offset) for r in streamed.collect()) == got
+    assert consumer.positions()[0] == 3 and consumer.positions()[150] == 3 and consumer.positions()[7] == -1
