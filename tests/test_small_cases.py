@@ -367,3 +367,35 @@ def test_many_partitions_use_a_joined_start_table(spark):
     streamed = consumer.read_to_end(tempfile.mkdtemp(prefix="run-out-"), columns=[])
     assert sorted((r.log_partition, r.log_offset) for r in streamed.collect()) == got
     assert consumer.positions()[0] == 3 and consumer.positions()[150] == 3 and consumer.positions()[7] == -1
+
+
+def test_writer_failing_before_its_write_restarts_without_loss(spark, monkeypatch):
+    import tidelog.streaming.sink as sink
+    from tidelog.plans.ingest import feed_stream
+
+    landing = tempfile.mkdtemp(prefix="run-landing-") + "/feed"
+    for start in (0, 10, 20):
+        _feed_rows(spark, landing, [f"k{start + i}" for i in range(10)], start=start)
+    table = fresh(spark)
+    ck = tempfile.mkdtemp(prefix="run-writer-") + "/ck"
+    real = sink.append
+    state = {"calls": 0}
+
+    def fail_second(*args, **kwargs):
+        state["calls"] += 1
+        if state["calls"] == 2:
+            raise RuntimeError("made-up failure before the second write")
+        return real(*args, **kwargs)
+
+    def run():
+        return start_writer(feed_stream(spark, landing, "w", max_files_per_trigger=1), table, ck, "w",
+                            columns=["kind", "amount"], order_by=["arrival_ts", "recv_seq"])
+
+    monkeypatch.setattr(sink, "append", fail_second)
+    with pytest.raises(Exception):
+        run().awaitTermination()
+    monkeypatch.setattr(sink, "append", real)
+    run().awaitTermination()
+    got = table.read(spark, columns=["amount"])
+    assert got.count() == 30
+    assert got.select("log_key").distinct().count() == 30

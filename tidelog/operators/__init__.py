@@ -1,0 +1,2 @@
+"""Operators over record DataFrames: numbering, joins to small tables, positions,
+summaries, flush batching, regrouping and checks."""

@@ -1,0 +1 @@
+"""Where records come from: store catalogs, table handles, scans and consumers."""

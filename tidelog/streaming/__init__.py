@@ -1,0 +1 @@
+"""Structured Streaming pieces: exactly-once delivery, streaming writes, live buffers."""

@@ -1,0 +1 @@
+"""Table folders written by this library: layout, commits, appends and writer settings."""
