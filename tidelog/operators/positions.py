@@ -41,8 +41,7 @@ def consumer_partitions(consumers: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     tables = catalog.select("table_name", "partition_count")
     return (
-        consumers.select(CONSUMER, "table_name")
-        .join(F.broadcast(tables), on="table_name", how="inner")
+        join_small(consumers.select(CONSUMER, "table_name"), tables, on=["table_name"])
         .select(
             CONSUMER,
             "table_name",

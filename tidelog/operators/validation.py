@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.operators.batching import DEFAULT_FLUSH_COUNT, DEFAULT_FLUSH_INTERVAL_MS
+from tidelog.operators.joins import join_small
 
 
 def check_consumers(consumers: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def check_consumers(consumers: DataFrame, catalog: DataFrame) -> DataFrame:
     tables = catalog.select(
         F.col("table_name"), F.col("partition_count").cast("int").alias("n_partitions")
     )
-    joined = consumers.join(F.broadcast(tables), on="table_name", how="left")
+    joined = join_small(consumers, tables, on=["table_name"], how="left")
     problem = (
         F.when(F.col("n_partitions").isNull(), F.lit("unknown_table"))
         .when(F.col("read_count").isNull() | (F.col("read_count") < 1), F.lit("bad_read_count"))
@@ -42,7 +43,7 @@ def check_writers(sink_jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     case-sensitive), 'bad_count' (below 1), 'bad_interval' (below 1 ms).
     """
     tables = catalog.select(F.col("table_name").alias("target_table"), F.col("columns").alias("_cols"))
-    joined = sink_jobs.join(F.broadcast(tables), on="target_table", how="left")
+    joined = join_small(sink_jobs, tables, on=["target_table"], how="left")
     cols = F.col("insert_columns")
     eff_count = F.coalesce(F.col("flush_count"), F.lit(DEFAULT_FLUSH_COUNT)).cast("int")
     eff_interval = F.coalesce(
