@@ -399,3 +399,11 @@ def test_writer_failing_before_its_write_restarts_without_loss(spark, monkeypatc
     got = table.read(spark, columns=["amount"])
     assert got.count() == 30
     assert got.select("log_key").distinct().count() == 30
+
+
+def test_table_summary_lists_every_partition(spark):
+    from tidelog.operators.summary import table_summary
+
+    table = stored(spark, [(1, o, "a") for o in (3, 4, 9)])
+    got = {r.log_partition: (r.n_rows, r.first_offset, r.last_offset) for r in table_summary(spark, table).collect()}
+    assert got == {0: (0, None, None), 1: (3, 3, 9), 2: (0, None, None), 3: (0, None, None)}

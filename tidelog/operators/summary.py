@@ -51,6 +51,15 @@ def partition_summary(catalog: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def table_summary(spark, table) -> DataFrame:
+    """``partition_summary`` of one table handle: every partition 0..n-1 with its count and
+    offset range, so a user can choose start positions."""
+    catalog = spark.createDataFrame(
+        [(table.name, table.partition_count)], "table_name string, partition_count int"
+    )
+    return partition_summary(catalog, table.read(spark, columns=[]))
+
+
 def key_locator(records: DataFrame) -> DataFrame:
     """Where each key lives: per (table, key, partition) its count and offset range.
 
