@@ -407,3 +407,20 @@ def test_table_summary_lists_every_partition(spark):
     table = stored(spark, [(1, o, "a") for o in (3, 4, 9)])
     got = {r.log_partition: (r.n_rows, r.first_offset, r.last_offset) for r in table_summary(spark, table).collect()}
     assert got == {0: (0, None, None), 1: (3, 3, 9), 2: (0, None, None), 3: (0, None, None)}
+
+
+def test_import_refuses_repeated_or_overlapping_addresses(spark):
+    table = stored(spark, [(0, o, "a") for o in range(3)])
+    twice = spark.createDataFrame(
+        [(1, 5, "a", "x", 1.0), (1, 5, "b", "x", 1.0)],
+        "log_partition int, log_offset long, log_key string, kind string, amount double",
+    )
+    with pytest.raises(AppendError):
+        import_records(twice, table, writer_id="again", batch_id=1)
+    behind = spark.createDataFrame(
+        [(0, 2, "a", "x", 1.0)],
+        "log_partition int, log_offset long, log_key string, kind string, amount double",
+    )
+    with pytest.raises(AppendError):
+        import_records(behind, table, writer_id="again", batch_id=2)
+    assert table.read(spark, columns=[]).count() == 3

@@ -242,6 +242,7 @@ def _check_staged(spark, staging: str, table: LakeTable, base: dict[int, int], d
             F.min(OFFSET).alias("lo"),
             F.max(OFFSET).alias("hi"),
             F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_keys"),
+            F.count_distinct(OFFSET).alias("distinct_offsets"),
         )
         .collect()
     )
@@ -255,6 +256,8 @@ def _check_staged(spark, staging: str, table: LakeTable, base: dict[int, int], d
             raise AppendError(f"partition {p} is outside 0..{table.partition_count - 1}")
         if row["lo"] <= base.get(p, -1):
             raise AppendError(f"offsets of partition {p} would overlap stored records")
+        if row["distinct_offsets"] != row["n"]:
+            raise AppendError(f"an address of partition {p} occurs more than once")
         if dense and row["hi"] - base.get(p, -1) != row["n"]:
             raise AppendError(f"offsets of partition {p} are not dense")
         last[p] = max(last.get(p, -1), int(row["hi"]))
