@@ -7,13 +7,13 @@ whole partition in a single task. Instead the rows are range-partitioned on
 locally. A small table of per-task counts per group gives each task the number of rows
 that precede it in the group; a row's number is that prefix plus its place in the task.
 
-The task and position tags are materialized once with a reliable ``checkpoint()`` (in the
-session's shared checkpoint folder) before both the counts and the rows are derived from
-them. Range bounds come from a sample that Spark seeds per query plan, so recomputing the
-partitioning twice could place rows differently; reading the tags back from the
-checkpoint also keeps the numbering fixed if an executor is lost.
+The task and position tags must be computed once and then read twice (for the counts and
+for the rows): Spark seeds its range-partitioning sample per query plan, so planning the
+partitioning twice could place rows differently. Results handed back lazily keep the tags
+in a reliable ``checkpoint()`` in the session's shared checkpoint folder; a caller that
+finishes at once (an append) only caches them, because a lost cached block is recomputed
+through the same exchange with the same range bounds.
 """
-
 from __future__ import annotations
 
 from dataclasses import dataclass

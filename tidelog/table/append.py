@@ -5,16 +5,20 @@ caller's order. The append is one atomic commit, identified by (writer id, batch
 same batch handed over twice is written once, which is what makes streaming writes exactly
 once when Spark replays a micro-batch after a failure.
 
-Steps, under the table's writer lock:
+Steps:
 
 1. If (writer, batch) is already committed, do nothing.
-2. Read the last offset of every partition from the newest manifest.
-3. Number the rows per partition (spread over many tasks; see ``number_within``), add
-   the partition's last offset, write the rows to a staging folder.
-4. Read back the staged address columns, check keys and offsets, and write the manifest.
-5. Rename the staging folder into ``data/``. Until then readers see nothing of it.
+2. Order the rows within each partition: range-partition and sort them (a large partition
+   spreads over many tasks; see ``tidelog.operators.numbering``) and count them per task.
+   The counts also reveal null keys, which stop the append before anything is written.
+3. Under the table's writer lock: read the last offset of every partition from the newest
+   manifest, add it to each row's number, write the rows to a staging folder with the
+   manifest (last offset per partition after this append).
+4. Rename the staging folder into ``data/``. Until then readers see nothing of it.
+
+The lock is held while the rows are written so that appends become visible in offset
+order: a reader never sees a later offset range before an earlier one.
 """
-
 from __future__ import annotations
 
 from dataclasses import dataclass
