@@ -60,8 +60,11 @@ def resolve_starts(
     ``restored`` has (consumer_id, log_partition, restored_offset). Entries naming other
     partitions are ignored. Adds start_offset and chosen_from.
     """
-    caller = caller_starts.where(F.col("start_offset").isNotNull()).select(
-        CONSUMER, PARTITION, F.col("start_offset").cast("long").alias("_caller")
+    # Copies of one entry (same consumer and partition) count once.
+    caller = (
+        caller_starts.where(F.col("start_offset").isNotNull())
+        .select(CONSUMER, PARTITION, F.col("start_offset").cast("long").alias("_caller"))
+        .dropDuplicates([CONSUMER, PARTITION])
     )
     out = partitions.join(caller, on=[CONSUMER, PARTITION], how="left")
     if restored is not None:
