@@ -424,3 +424,24 @@ def test_import_refuses_repeated_or_overlapping_addresses(spark):
     with pytest.raises(AppendError):
         import_records(behind, table, writer_id="again", batch_id=2)
     assert table.read(spark, columns=[]).count() == 3
+
+
+def test_live_writer_picks_up_files_landing_while_it_runs(spark):
+    from tidelog.plans.ingest import feed_stream
+
+    landing = tempfile.mkdtemp(prefix="run-landing-") + "/feed"
+    _feed_rows(spark, landing, ["a", "b", "c"])
+    table = fresh(spark)
+    query = start_writer(
+        feed_stream(spark, landing, "w"), table, tempfile.mkdtemp(prefix="run-live-") + "/ck", "w",
+        columns=["kind", "amount"], order_by=["arrival_ts", "recv_seq"], interval_ms=300, live=True,
+    )
+    try:
+        query.processAllAvailable()
+        _feed_rows(spark, landing, ["d", "a"], start=10)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = table.read(spark, columns=[])
+    assert sorted(r.log_key for r in got.collect()) == ["a", "a", "b", "c", "d"]
+    assert len(TableLog(spark, table).batches()) >= 2
