@@ -445,3 +445,27 @@ def test_live_writer_picks_up_files_landing_while_it_runs(spark):
     got = table.read(spark, columns=[])
     assert sorted(r.log_key for r in got.collect()) == ["a", "a", "b", "c", "d"]
     assert len(TableLog(spark, table).batches()) >= 2
+
+
+def test_consumer_stream_with_user_handler_saves_positions_after_it(spark):
+    from tidelog.streaming.deliver import write_batch_once
+
+    table = stored(spark, [(p, o, f"k{o % 3}") for p in range(4) for o in range(6)])
+    consumer = Consumer(spark, table, tempfile.mkdtemp(prefix="run-ck-"), start_offsets={1: 3})
+    out = tempfile.mkdtemp(prefix="run-out-")
+    doubled = consumer.stream(columns=["amount"], by_key=True).withColumn("twice", F.col("amount") * 2)
+
+    def handler(batch_df, batch_id):
+        write_batch_once(batch_df, out, batch_id, ordered=False)
+
+    query = (
+        doubled.writeStream.foreachBatch(consumer.foreach_batch(handler))
+        .option("checkpointLocation", consumer.stream_checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = spark.read.option("recursiveFileLookup", "true").parquet(out)
+    assert got.count() == 24 - 4
+    assert got.where("twice != 2 * amount").count() == 0
+    assert Consumer(spark, table, consumer.checkpoint).positions() == {p: 5 for p in range(4)}
