@@ -28,7 +28,7 @@ from tidelog.functions import PARTITION, epoch_micros, key_partition
 from tidelog.operators.batching import check_flush_settings
 from tidelog.sources.catalog import LakeTable
 from tidelog.streaming.sink import writer_key
-from tidelog.table.append import append
+from tidelog.table.append import append, ranges_for
 
 BUFFERED_SCHEMA = "arrival_us long, recv_seq long, row_json string"
 FLUSH_SCHEMA = (
@@ -152,7 +152,7 @@ def start_buffered_writer(
             ).select("flush_no", "arrival_us", "recv_seq", "r.*")
             append(rows, table, writer_id=key, batch_id=batch_id,
                    order_by=["flush_no", "arrival_us", "recv_seq"], columns=columns,
-                   rows_per_file=count)
+                   rows_per_file=count, num_ranges=ranges_for(batch_df.count(), spark))
         finally:
             batch_df.unpersist()
 

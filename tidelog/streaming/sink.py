@@ -28,7 +28,7 @@ from tidelog.operators.batching import (
     check_flush_settings,
 )
 from tidelog.sources.catalog import LakeTable
-from tidelog.table.append import AppendError, AppendResult, append
+from tidelog.table.append import AppendError, AppendResult, append, ranges_for
 from tidelog.table.writer import as_records, split_null_keys
 
 
@@ -84,6 +84,7 @@ def start_writer(
                 order_by=order_by,
                 columns=listed,
                 rows_per_file=count,
+                num_ranges=ranges_for(accepted.count(), batch_df.sparkSession),
             )
         finally:
             batch_df.unpersist()

@@ -33,6 +33,17 @@ from tidelog.sources.catalog import LakeTable
 from tidelog.table.layout import TableLog, batch_dir_name, check_writer_id
 
 
+# Rows per range (task) when the number of ranges is sized from a known row count.
+ROWS_PER_RANGE = 1_000_000
+
+
+def ranges_for(rows: int, spark) -> int:
+    """Tasks to order and write ``rows`` rows: about one per ``ROWS_PER_RANGE`` rows, at
+    least one and at most the session's shuffle partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-rows // ROWS_PER_RANGE)))
+
+
 class AppendError(ValueError):
     """An append was refused; nothing of it became visible."""
 
@@ -109,12 +120,14 @@ def append(
     order_by: list[str | Column] | None = None,
     columns: list[str] | None = None,
     rows_per_file: int | None = None,
+    num_ranges: int | None = None,
 ) -> AppendResult:
     """Append ``df`` (with a ``log_key`` column and payload columns) to ``table``.
 
     ``order_by`` gives the order in which rows take offsets within a partition, typically the
-    arrival order. ``rows_per_file`` bounds the rows of each written file. Rows with a null
-    key make the whole append fail with nothing written.
+    arrival order. ``rows_per_file`` bounds the rows of each written file. ``num_ranges``
+    sets how many tasks order and write the rows (default: the session's shuffle
+    partitions). Rows with a null key make the whole append fail with nothing written.
     """
     check_writer_id(writer_id)
     spark = df.sparkSession
@@ -129,6 +142,7 @@ def append(
         shaped,
         [PARTITION],
         [F.col(n) for n in order_names] or [F.col(KEY)],
+        num_ranges=num_ranges,
         max_groups=table.partition_count + 1,
         keep="cache",
     )
