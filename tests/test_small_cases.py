@@ -469,3 +469,17 @@ def test_consumer_stream_with_user_handler_saves_positions_after_it(spark):
     assert got.count() == 24 - 4
     assert got.where("twice != 2 * amount").count() == 0
     assert Consumer(spark, table, consumer.checkpoint).positions() == {p: 5 for p in range(4)}
+
+
+def test_append_spreads_a_hot_key_over_many_ranges(spark):
+    table = fresh(spark)
+    keys = ["hot"] * 300 + [f"k{i}" for i in range(40)]
+    append(_rows(spark, ["x"] * 5), table, "w", 0, order_by=["seq"])
+    append(_rows(spark, keys), table, "w", 1, order_by=["seq"], num_ranges=7)
+    got = table.read(spark, columns=["amount"])
+    dense = got.groupBy("log_partition").agg(
+        F.count("*").alias("n"), F.max("log_offset").alias("hi"), F.count_distinct("log_offset").alias("d")
+    )
+    assert got.count() == 345 and dense.where("hi != n - 1 OR d != n").count() == 0
+    hot = [r.amount for r in got.where("log_key = 'hot'").orderBy("log_offset").collect()]
+    assert hot == sorted(hot) and len(hot) == 300

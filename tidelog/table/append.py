@@ -126,8 +126,8 @@ def append(
 
     ``order_by`` gives the order in which rows take offsets within a partition, typically the
     arrival order. ``rows_per_file`` bounds the rows of each written file. ``num_ranges``
-    sets how many tasks order and write the rows (default: the session's shuffle
-    partitions). Rows with a null key make the whole append fail with nothing written.
+    sets how many tasks order and write the rows (default: about one per million rows, at
+    most the session's shuffle partitions). Rows with a null key make the whole append fail with nothing written.
     """
     check_writer_id(writer_id)
     spark = df.sparkSession
@@ -137,6 +137,10 @@ def append(
         return AppendResult(False, 0, seq, last)
     with_order, order_names = _ordered_input(df, order_by)
     shaped = route(project_columns(with_order, table, columns), table)
+    if num_ranges is None:
+        # A row count reads only the columns filters need, and spares small appends from
+        # being cut into as many ranges (and files) as the session's shuffle partitions.
+        num_ranges = ranges_for(shaped.count(), spark)
     # Ordering rows does not depend on the stored offsets, so it runs before the lock.
     tags = tag_ranges(
         shaped,
