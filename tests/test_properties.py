@@ -131,3 +131,22 @@ def test_count_or_time_batches_match_a_row_at_a_time_buffer(spark, gaps, count):
     epoch = datetime(1970, 1, 1)
     arrivals = [((ts - epoch) // timedelta(microseconds=1), o) for _, o, ts in rows]
     assert got == sorted(simulate_buffer(arrivals, count, interval_ms * 1000))
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    budget=st.integers(1, 500),
+    remaining=st.dictionaries(st.integers(0, 40), st.integers(0, 300), max_size=12),
+)
+def test_share_budget_is_full_bounded_and_even(budget, remaining):
+    from tidelog.sources.consumer import share_budget
+
+    quotas = share_budget(budget, remaining)
+    assert sum(quotas.values()) == min(budget, sum(remaining.values()))
+    assert all(0 <= quotas[p] <= remaining[p] for p in remaining)
+    # Partitions left with records after this batch got shares within one of each other,
+    # and no exhausted partition got more than they did.
+    open_shares = [quotas[p] for p in remaining if remaining[p] > quotas[p]]
+    if open_shares:
+        assert max(open_shares) - min(open_shares) <= 1
+        assert all(quotas[p] <= max(open_shares) for p in remaining)
