@@ -14,7 +14,7 @@ from tidelog.operators.numbering import number_within
 from tidelog.session import new_work_dir
 from tidelog.sources.catalog import TableSpec
 from tidelog.sources.store import Store
-from tidelog.table.append import AppendError, append, import_records
+from tidelog.table.append import AppendError, append, import_records, ranges_for
 from tidelog.table.layout import create_table
 from tidelog.table.writer import (
     ARRIVAL_ORDER,
@@ -201,7 +201,8 @@ def idempotent_batch_replay(
     for b in list(range(n_batches)) + replays:
         part = staged.where(F.col("_micro_batch") == F.lit(b))
         append(as_records(part), table, writer_id=writer_id, batch_id=b,
-               order_by=ARRIVAL_ORDER, columns=list(cfg.insert_columns))
+               order_by=ARRIVAL_ORDER, columns=list(cfg.insert_columns),
+               num_ranges=ranges_for(batch_rows, spark))
     n_written = table.read(spark, columns=[]).count()
     return spark.createDataFrame(
         [(writer_id, n_accepted, n_written)], "writer_id string, n_accepted bigint, n_written bigint"
