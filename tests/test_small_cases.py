@@ -483,3 +483,13 @@ def test_append_spreads_a_hot_key_over_many_ranges(spark):
     assert got.count() == 345 and dense.where("hi != n - 1 OR d != n").count() == 0
     hot = [r.amount for r in got.where("log_key = 'hot'").orderBy("log_offset").collect()]
     assert hot == sorted(hot) and len(hot) == 300
+
+
+def test_polls_before_the_first_stream_run_are_respected(spark):
+    table = stored(spark, [(0, o, "a") for o in range(10)])
+    ck = tempfile.mkdtemp(prefix="run-ck-")
+    consumer = Consumer(spark, table, ck, read_count=4)
+    consumer.stream(columns=[])  # built but never started
+    consumer.commit_delivered(consumer.poll(columns=[]))
+    got = Consumer(spark, table, ck).read_to_end(tempfile.mkdtemp(prefix="run-out-"), columns=[])
+    assert sorted(r.log_offset for r in got.collect()) == list(range(4, 10))
