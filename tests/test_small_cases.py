@@ -493,3 +493,10 @@ def test_polls_before_the_first_stream_run_are_respected(spark):
     consumer.commit_delivered(consumer.poll(columns=[]))
     got = Consumer(spark, table, ck).read_to_end(tempfile.mkdtemp(prefix="run-out-"), columns=[])
     assert sorted(r.log_offset for r in got.collect()) == list(range(4, 10))
+
+
+def test_consumer_lag_counts_records_after_its_positions(spark):
+    table = stored(spark, [(0, o, "a") for o in (0, 2, 4, 6)] + [(2, 1, "b")])
+    consumer = Consumer(spark, table, tempfile.mkdtemp(prefix="run-ck-"), start_offsets={0: 2})
+    got = {r.log_partition: (r.position, r.last_offset, r.backlog) for r in consumer.lag().collect()}
+    assert got == {0: (2, 6, 2), 1: (-1, None, 0), 2: (-1, 1, 1), 3: (-1, None, 0)}
