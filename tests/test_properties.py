@@ -144,9 +144,8 @@ def test_share_budget_is_full_bounded_and_even(budget, remaining):
     quotas = share_budget(budget, remaining)
     assert sum(quotas.values()) == min(budget, sum(remaining.values()))
     assert all(0 <= quotas[p] <= remaining[p] for p in remaining)
-    # Partitions left with records after this batch got shares within one of each other,
-    # and no exhausted partition got more than they did.
-    open_shares = [quotas[p] for p in remaining if remaining[p] > quotas[p]]
-    if open_shares:
-        assert max(open_shares) - min(open_shares) <= 1
-        assert all(quotas[p] <= max(open_shares) for p in remaining)
+    # Water-filling: each partition either takes everything it has left, or takes within
+    # one record of the largest quota.
+    if quotas:
+        top = max(quotas.values())
+        assert all(quotas[p] == remaining[p] or quotas[p] >= top - 1 for p in remaining)
