@@ -500,3 +500,13 @@ def test_consumer_lag_counts_records_after_its_positions(spark):
     consumer = Consumer(spark, table, tempfile.mkdtemp(prefix="run-ck-"), start_offsets={0: 2})
     got = {r.log_partition: (r.position, r.last_offset, r.backlog) for r in consumer.lag().collect()}
     assert got == {0: (2, 6, 2), 1: (-1, None, 0), 2: (-1, 1, 1), 3: (-1, None, 0)}
+
+
+def test_custom_routing_rule_is_used_by_every_append(spark):
+    spec = TableSpec("ruled", 4, "k", ("kind", "amount"), ("string", "double"),
+                     partition_rule="pmod(length(log_key), 4)")
+    table = fresh(spark, spec)
+    append(_rows(spark, ["a", "bb", "ccc", "dddd", "eeeee"]), table, "w", 0, order_by=["seq"])
+    append(_rows(spark, ["ff"]), table, "w", 1, order_by=["seq"])
+    got = {r.log_key: (r.log_partition, r.log_offset) for r in table.read(spark, columns=[]).collect()}
+    assert got == {"a": (1, 0), "bb": (2, 0), "ccc": (3, 0), "dddd": (0, 0), "eeeee": (1, 1), "ff": (2, 1)}
