@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import classifier, mixing, rules, sharding
+from tidelog.llm import classifier, mixing, pitman_yor, rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +17,14 @@ def fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, by a word model learned from four folds of five."""
+    scored = pitman_yor.score_texts(_table(spark, folder, "documents"), fold(5) != 1)
+    return scored.select(
+        "doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and its place there; shard sizes in bytes are near equal."""
     placed = sharding.place_records(_table(spark, folder, "documents"), shards=16)

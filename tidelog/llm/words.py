@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A fixed random number for every byte value, and an odd multiplier with its inverse.
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -79,7 +80,7 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
 def pieces(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text, for even use of memory."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < len(ends):
