@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import classifier, mixing, pitman_yor, rules, sharding
+from tidelog.llm import classifier, language, mixing, pitman_yor, rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures, votes of the quality rules, and the verdict on every document."""
     return rules.judge_quality(_table(spark, folder, "documents"))
+
+
+def language_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles learned from two folds of three."""
+    named = language.name_languages(_table(spark, folder, "documents"), fold(3) != 1)
+    return named.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
