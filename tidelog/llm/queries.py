@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import classifier, language, mixing, pitman_yor, rules, sharding
+from tidelog.llm import classifier, language, mixing, near_copies, passages, pitman_yor, rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,13 @@ def language_names(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by profiles learned from two folds of three."""
     named = language.name_languages(_table(spark, folder, "documents"), fold(3) != 1)
     return named.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return near_copies.join_similar(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs repeated across documents, and which of them to remove."""
+    return passages.repeated_paragraphs(_table(spark, folder, "documents"))
