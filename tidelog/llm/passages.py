@@ -21,7 +21,7 @@ from tidelog.llm.words import pieces
 from tidelog.operators.joins import join_small
 
 SHORTEST = 20
-RECALL = 0.9995
+RECALL = 0.995
 
 
 def tuned_bands(threshold: float, recall: float, most_hashes: int = 80) -> tuple[int, int]:

@@ -13,6 +13,8 @@ _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2**64)
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# For comparing wording only: all ASCII characters but letters and digits separate words.
+_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -44,24 +46,24 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
-def text_words(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def text_words(texts: list[str | None], lower: bool = True, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and how many words each text has.
 
-    Words are separated by ASCII blanks; with ``lower``, A to Z count as a to z. A null text has
-    no words.
+    Words are separated by ASCII blanks; with ``lower``, A to Z count as a to z; without
+    ``marks``, ASCII punctuation counts as blanks. A null text has no words.
     """
     encoded = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
-    starts, ends = word_spans(data)
+    starts, ends = word_spans(data, _BLANK if marks else _MARK)
     bounds = np.cumsum([len(t) + 1 for t in encoded])
     counts = np.diff(np.searchsorted(starts, bounds), prepend=0)
     return hash_spans(_LOWER[data] if lower else data, starts, ends), counts
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end in bytes that end with a blank."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[1:] = ~_BLANK[data]
+    inside[1:] = ~blank[data]
     turns = np.flatnonzero(inside[1:] != inside[:-1])
     return turns[::2], turns[1::2]
 
