@@ -39,13 +39,18 @@ class Items:
     place: np.ndarray  # at which word
 
 
+def wording(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Words of the texts and their number in each, without regard to case and punctuation."""
+    return text_words([text and text.lower() for text in texts], marks=False)
+
+
 def runs_of(words: list[np.ndarray]) -> list[np.ndarray]:
     return [windows(w, SEED_WORDS) for w in words]
 
 
 def text_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a batch, where each text starts, and runs with a mark for those within one text."""
-    words, counts = text_words(batch.column("text").to_pylist(), marks=False)
+    words, counts = wording(batch.column("text").to_pylist())
     owner = np.repeat(np.arange(len(counts)), counts)
     runs = windows(words, SEED_WORDS)
     whole = owner[: len(runs)] == owner[SEED_WORDS - 1 :] if len(runs) else np.empty(0, bool)
@@ -164,8 +169,7 @@ def leaks_of(items: Items, least: float) -> Callable:
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and the passage's words for every text with a test item.
 
-    Words are runs of letters, digits and non-ASCII characters; the case of A to Z does not
-    count. ``first_word`` and ``end_word`` say where the best passage lies in the text. Items of
+    Words are runs of letters, digits and non-ASCII characters; case does not count. ``first_word`` and ``end_word`` say where the best passage lies in the text. Items of
     fewer than ``SEED_WORDS`` words, and null items, have no seed and are never found. Null and
     empty texts are clean. Repeated rows give repeated results; other columns are ignored.
     """
@@ -174,7 +178,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) ->
     result = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        words = [text_words([row["text"]], marks=False)[0] for row in rows]
+        words = [wording([row["text"]])[0] for row in rows]
         runs = runs_of(words)
         known = np.unique(np.concatenate([*runs, np.empty(0, np.uint64)]))
         if not len(known):
