@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import classifier, decontamination, language, mixing, near_copies, passages, pitman_yor, rules, sharding
+from tidelog.llm import classifier, decontamination, extraction, language, mixing, near_copies, passages, pitman_yor, rules, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, whole or edited."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extraction.extract_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
