@@ -29,10 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.storage import stored
-from tidelog.llm.words import mixed, pieces, text_words
+from tidelog.llm.words import distinct, mixed, pieces, text_words
 
 END = np.uint64(0xE0D)  # follows every text, and so precedes the first word of the next
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 12_000_000
 BUCKET_KEYS = 2_000_000
 TABLED = 32  # customers up to which table counts are drawn from exact distributions
 MASSES = np.exp2(np.arange(-40, 21) / 2.0)  # steps in which the weight of a new table is rounded
@@ -118,7 +118,7 @@ class Chunk:
         if self.row.get("counts") is None:
             self.pairs, self.at = np.unique(joined, return_inverse=True)
         else:
-            self.pairs, self.joined = np.unique(joined), joined
+            self.pairs, self.joined = distinct(joined), joined
         self.context = (self.pairs >> np.uint64(32)).astype(np.int64)
         self.word = (self.pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         self.keys = mixed(self.words[self.context] * np.uint64(3) + mixed(self.words[self.word]))
@@ -252,8 +252,8 @@ class Seating:
     def __init__(self, row: dict, known: Figures):
         self.chunk, self.known = Chunk(row), known
         parts = {kind: [] for kind in (0, 1)}
-        for kind, _, values in sorted((tuple(x.values()) for x in row["counts"]), key=lambda x: x[:2]):
-            parts[kind].append(unpacked(values, np.int64))
+        for answer in sorted(row["counts"], key=lambda x: x["bucket"]):
+            parts[answer["kind"]].append(unpacked(answer["values"], np.int64))
         seen = np.concatenate(parts[0])
         self.count, self.speaks_word = seen >> 1, (seen & 1).astype(bool)
         together = np.empty(len(self.chunk.pairs), np.int64)
@@ -286,13 +286,13 @@ class Seating:
         return (known + new) / (level.strength + self.count[chunk.context])
 
 
-def replay(row: dict, known: Figures, sums: list[tuple[float, float]]) -> Iterator[tuple[Seating, np.ndarray]]:
-    """The seating after each sweep whose totals are known, with the tables drawn in it."""
-    seating = Seating(row, known)
+def replay(seating: Seating, sums: list[tuple[float, float]]) -> Iterator[np.ndarray]:
+    """Bring the seating through each sweep whose totals are known; yields the tables drawn."""
+    row = seating.chunk.row
     for sweep, total in enumerate(sums):
         tables = seating.draw(sweep)
         seating.take(row[f"sweep{sweep}"], total)
-        yield seating, tables
+        yield tables
 
 
 def sweep_requests(known: Figures, sums: list[tuple[float, float]], buckets: int) -> Callable:
@@ -301,7 +301,7 @@ def sweep_requests(known: Figures, sums: list[tuple[float, float]], buckets: int
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             seating = Seating(row, known)
-            for seating, _ in replay(row, known, sums):
+            for _ in replay(seating, sums):
                 pass
             tables = seating.draw(len(sums)) * seating.speaks
             size = len(seating.chunk.words)
@@ -344,10 +344,8 @@ def document_scores(known: Figures, sums: list[tuple[float, float]]) -> Callable
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            total, seating = None, None
-            for seating, tables in replay(row, known, sums):
-                chances = seating.chances(tables)
-                total = chances if total is None else total + chances
+            seating = Seating(row, known)
+            total = sum(seating.chances(tables) for tables in replay(seating, sums))
             chunk = seating.chunk
             starts = np.cumsum(chunk.lengths) - chunk.lengths
             at = np.searchsorted(chunk.pairs, chunk.joined)

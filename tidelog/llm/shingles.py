@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.storage import stored
-from tidelog.llm.words import mixed, pieces, text_words, windows
+from tidelog.llm.words import distinct, mixed, pieces, text_words, windows
 from tidelog.operators.joins import join_small
 
 WIDTH = 5
@@ -27,7 +27,7 @@ def shingle_sets(texts: list[str | None], width: int = WIDTH) -> list[np.ndarray
     runs, at, out = windows(words, width), 0, []
     for n in counts.tolist():
         if n >= width:
-            out.append(np.unique(runs[at : at + n - width + 1]))
+            out.append(distinct(runs[at : at + n - width + 1]))
         else:
             out.append(windows(words[at : at + n], n) if n else np.empty(0, np.uint64))
         at += n

@@ -26,6 +26,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; many times faster than hashing when most differ."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)``, modulo 2**64; kept, since every batch needs them."""
     have = _POWERS.get(base)
