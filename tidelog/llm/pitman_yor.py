@@ -32,7 +32,7 @@ from tidelog.llm.storage import stored
 from tidelog.llm.words import distinct, mixed, pieces, text_words
 
 END = np.uint64(0xE0D)  # follows every text, and so precedes the first word of the next
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 8_000_000
 BUCKET_KEYS = 2_000_000
 TABLED = 32  # customers up to which table counts are drawn from exact distributions
 MASSES = np.exp2(np.arange(-40, 21) / 2.0)  # steps in which the weight of a new table is rounded
@@ -315,6 +315,7 @@ def sweep_requests(known: Figures, sums: list[tuple[float, float]], buckets: int
             yield _batch([
                 (0, b, row["chunk"], packed_keys(k), packed(a.reshape(-1))) for b, (k, a) in enumerate(parts) if len(k)
             ], REQUEST)
+            del seating, tables, row  # before the next chunk is decoded
 
     return ask
 
@@ -357,6 +358,7 @@ def document_scores(known: Figures, sums: list[tuple[float, float]]) -> Callable
                 pa.array(np.add.reduceat(np.log10(frequency)[chunk.tokens], starts)),
                 pa.array(np.add.reduceat(np.log10(total / len(sums))[at], starts)),
             ], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            del seating, chunk, total, at, row  # before the next chunk is decoded
 
     return score
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.storage import stored
 from tidelog.llm.words import distinct, mixed, pieces, text_words, windows
-from tidelog.operators.joins import join_small
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -88,7 +87,7 @@ def distinct_sets(items: DataFrame, bands: int, rows: int) -> DataFrame:
         "band-keys",
     )
     firsts = sketched.groupBy("digest1", "digest2").agg(F.min("item").alias("first"), F.count("*").alias("copies"))
-    return join_small(sketched, firsts, ["digest1", "digest2"]).drop("digest1", "digest2")
+    return sketched.join(firsts, ["digest1", "digest2"]).drop("digest1", "digest2")
 
 
 def shared_bands(firsts: DataFrame) -> DataFrame:
