@@ -39,7 +39,8 @@ class SlotMap:
 
         Shards above the mean give up slots that fit their excess; those go, largest first,
         to the lightest shards. Moves and swaps between the heaviest and the lightest shard
-        follow while they narrow the gap.
+        follow while they narrow the gap. Only if a gap of over 1 % of a shard remains, as a few
+        very large slots can cause, are all slots dealt out afresh.
         """
         shards = shards or self.shards
         mean = sum(sizes) / shards
@@ -47,25 +48,19 @@ class SlotMap:
         loose = []
         for slot, owner in enumerate(self.owners):
             (held[owner] if owner < shards else loose).append((sizes[slot], slot))
-        totals = [sum(size for size, _ in own) for own in held]
-        for shard, own in enumerate(held):
+        for own in held:
+            total = sum(size for size, _ in own)
             for item in sorted(own, reverse=True):
-                if 0 < item[0] <= totals[shard] - mean:
+                if 0 < item[0] <= total - mean:
                     own.remove(item)
                     loose.append(item)
-                    totals[shard] -= item[0]
-        lightest = [(total, shard) for shard, total in enumerate(totals)]
-        heapq.heapify(lightest)
-        for item in sorted(loose, reverse=True):
-            total, shard = heapq.heappop(lightest)
-            held[shard].append(item)
-            totals[shard] = total + item[0]
-            heapq.heappush(lightest, (totals[shard], shard))
-        for own in held:
-            own.sort()
-        for _ in self.owners:
-            if not _narrow(held, totals):
-                break
+                    total -= item[0]
+        totals = _deal(held, loose)
+        if max(totals) - min(totals) > 0.01 * mean:
+            afresh: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
+            others = _deal(afresh, [(size, slot) for slot, size in enumerate(sizes)])
+            if max(others) - min(others) < max(totals) - min(totals):
+                held = afresh
         owners = [0] * len(self.owners)
         for shard, own in enumerate(held):
             for _, slot in own:
@@ -73,6 +68,24 @@ class SlotMap:
         return SlotMap(self.version + 1, shards, tuple(owners))
 
 
+def _deal(held: list[list[tuple[int, int]]], loose: list[tuple[int, int]]) -> list[int]:
+    """Give loose slots, largest first, to the lightest shard; then even out. Returns the totals."""
+    totals = [sum(size for size, _ in own) for own in held]
+    lightest = [(total, len(own), shard) for shard, (total, own) in enumerate(zip(totals, held, strict=True))]
+    heapq.heapify(lightest)
+    for item in sorted(loose, reverse=True):
+        total, count, shard = heapq.heappop(lightest)
+        held[shard].append(item)
+        totals[shard] = total + item[0]
+        heapq.heappush(lightest, (totals[shard], count + 1, shard))
+    for own in held:
+        own.sort()
+    for _ in range(sum(map(len, held))):
+        if not _narrow(held, totals):
+            break
+    return totals
+
+
 def _narrow(held: list[list[tuple[int, int]]], totals: list[int]) -> bool:
     """One move or swap between the heaviest and lightest shard; False if none helps."""
     high, low = totals.index(max(totals)), totals.index(min(totals))
