@@ -19,6 +19,7 @@ CASES = [
     (position_jobs.restore_positions_from_state, position_jobs.RESTORED_POSITIONS_SQL),
     (position_jobs.resolve_start_positions, position_jobs.START_POSITIONS_SQL),
     (position_jobs.consumer_lag, position_jobs.CONSUMER_LAG_SQL),
+    (position_jobs.consumer_group_balance, position_jobs.GROUP_BALANCE_SQL),
     (position_jobs.poll_bounded, position_jobs.BILLING_POLL_SQL),
     (position_jobs.poll_until_caught_up, position_jobs.CART_PAGING_SQL),
     (position_jobs.consumer_positions, position_jobs.METER_POSITIONS_AFTER_POLL_SQL),

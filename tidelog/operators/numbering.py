@@ -206,11 +206,6 @@ def number_with_totals(
     return apply_numbers(tags, out_col), tags.totals
 
 
-def group_totals(df: DataFrame, group_cols: list[str], out_col: str = "n_rows") -> DataFrame:
-    """Row count per group, aggregated map-side first so hot groups cost nothing extra."""
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out_col))
-
-
 def first_n_within(
     df: DataFrame,
     group_cols: list[str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import KEY, OFFSET, PARTITION
 from tidelog.session import new_work_dir
-from tidelog.sources.catalog import LakeTable
+from tidelog.sources.catalog import MAX_FILE_AGE, LakeTable
 from tidelog.sources.store import FEED_SCHEMA, Store
 from tidelog.streaming.buffer import start_buffered_writer
 from tidelog.streaming.sink import start_writer
@@ -23,7 +23,11 @@ from tidelog.table.writer import ARRIVAL_ORDER, WriterConfig, fresh_table, load_
 
 def feed_stream(spark: SparkSession, path: str, writer_id: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A writer's feed rows as a stream: every file landing under ``path``, this writer's rows."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path).where(F.col("writer_id") == F.lit(writer_id))

@@ -6,12 +6,13 @@ same results over the store's tables and are used by the tests to check the jobs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import KEY, OFFSET, PARTITION
 from tidelog.operators import positions as pos
 from tidelog.operators import summary, validation
+from tidelog.operators.joins import join_small
 from tidelog.operators.numbering import number_within
 from tidelog.sources.consumer import Consumer
 from tidelog.sources.scan import check_read_count, poll, records_after
@@ -104,6 +105,64 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return summary.consumer_backlog(starts, records)
 
 
+GROUP_BALANCE_SQL = """
+WITH readers AS (
+  SELECT c.consumer_id, c.table_name, t.partition_count,
+         row_number() OVER (PARTITION BY c.table_name ORDER BY c.consumer_id) - 1 AS place,
+         count(*) OVER (PARTITION BY c.table_name) AS readers
+  FROM consumers c JOIN lake_tables t USING (table_name) WHERE c.read_count >= 1
+), dealt AS (
+  SELECT r.*, p.log_partition FROM readers r, LATERAL (
+    SELECT unnest(range(r.partition_count))::INT AS log_partition) p
+  WHERE p.log_partition % r.readers = r.place
+), counted AS (
+  SELECT d.consumer_id, d.log_partition, count(l.log_offset) AS n
+  FROM dealt d LEFT JOIN consumer_starts s USING (consumer_id, log_partition)
+  LEFT JOIN lake_log l ON l.table_name = d.table_name AND l.log_partition = d.log_partition
+    AND l.log_offset > coalesce(s.start_offset, -1)
+  GROUP BY ALL
+)
+SELECT r.consumer_id, r.table_name,
+       coalesce(list(c.log_partition ORDER BY c.log_partition) FILTER (c.log_partition IS NOT NULL), []) AS partitions,
+       coalesce(sum(c.n), 0)::BIGINT AS n_records
+FROM readers r LEFT JOIN counted c USING (consumer_id) GROUP BY ALL
+"""
+
+
+def consumer_group_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which partitions each consumer of a shared table reads, and how many records it would get.
+
+    Partitions are dealt in turn to the table's consumers, ordered by id. Consumers of unknown
+    tables or with an invalid fetch size take no part. Each partition has one reader, so every
+    stored record is counted once, and counts are summed before any shuffle of records.
+    """
+    store = Store(folder)
+    group = Window.partitionBy("table_name")
+    readers = (
+        store.read(spark, "consumers").where("read_count >= 1")
+        .join(store.catalog(spark).select("table_name", "partition_count"), "table_name")
+        .withColumn("place", F.row_number().over(group.orderBy("consumer_id")) - 1)
+        .withColumn("readers", F.count("*").over(group))
+        .select("consumer_id", "table_name", F.filter(
+            F.sequence(F.lit(0), F.col("partition_count") - 1), lambda p: p % F.col("readers") == F.col("place")
+        ).cast("array<int>").alias("partitions"))
+    )
+    starts = store.read(spark, "consumer_starts").select("consumer_id", PARTITION, "start_offset")
+    dealt = (
+        readers.select("consumer_id", "table_name", F.explode("partitions").alias(PARTITION))
+        .join(starts, ["consumer_id", PARTITION], "left")
+        .select("consumer_id", "table_name", PARTITION, F.coalesce("start_offset", F.lit(-1)).alias("start_offset"))
+    )
+    records = store.records(spark).select("table_name", PARTITION, OFFSET)
+    waiting = (
+        join_small(records, dealt, ["table_name", PARTITION]).where(F.col(OFFSET) > F.col("start_offset"))
+        .groupBy("consumer_id").agg(F.count("*").alias("n_records"))
+    )
+    return readers.join(waiting, "consumer_id", "left").select(
+        "consumer_id", "table_name", "partitions", F.coalesce("n_records", F.lit(0)).alias("n_records")
+    )
+
+
 def _checked_consumer(spark: SparkSession, store: Store, consumer_id: str, read_count: int | None):
     row = store.consumer(spark, consumer_id)
     if row is None:

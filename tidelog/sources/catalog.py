@@ -61,9 +61,6 @@ class TableSpec:
         ddl = ", ".join(f"`{c}` {t}" for c, t in zip(self.columns, self.column_types))
         return DataType.fromDDL(ddl) if ddl else StructType([])
 
-    def payload_type(self, column: str) -> DataType:
-        return self.payload_schema()[column].dataType
-
     def to_json(self) -> dict:
         return {
             "name": self.name,
@@ -85,6 +82,10 @@ class TableSpec:
             partition_rule=value.get("partition_rule"),
         )
 
+# Spark's file source skips files much older than the newest one it has seen (by default, seven
+# days), which would lose files that land with old dates. A century keeps them all.
+MAX_FILE_AGE = "36500d"
+
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     """The catalog of a store: one row per table (name, partitions, key and columns)."""
@@ -169,8 +170,10 @@ class LakeTable:
         A micro-batch takes at most ``max_files_per_trigger`` files, or else at most
         ``max_bytes_per_trigger`` bytes of files (Spark allows only one of the two).
         """
-        reader = spark.readStream.schema(self.read_schema(columns)).option(
-            "recursiveFileLookup", "true"
+        reader = (
+            spark.readStream.schema(self.read_schema(columns))
+            .option("recursiveFileLookup", "true")
+            .option("maxFileAge", MAX_FILE_AGE)
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

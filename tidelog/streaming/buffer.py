@@ -24,16 +24,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidelog.fs import HadoopFS
-from tidelog.functions import PARTITION, epoch_micros, key_partition
+from tidelog.functions import KEY, PARTITION, epoch_micros
 from tidelog.operators.batching import check_flush_settings
 from tidelog.sources.catalog import LakeTable
 from tidelog.streaming.sink import writer_key
-from tidelog.table.append import append, ranges_for
+from tidelog.table.append import append, ranges_for, route
 
 BUFFERED_SCHEMA = "arrival_us long, recv_seq long, row_json string"
 FLUSH_SCHEMA = (
     f"{PARTITION} int, flush_no long, reason string, arrival_us long, recv_seq long, row_json string"
 )
+# Buffered rows are JSON text; without these formats it would cut times to milliseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -125,11 +130,11 @@ def start_buffered_writer(
     previous_provider = spark.conf.get(provider_key, None)
     payload = [c for c in columns]
     schema = stream_df.select(F.col(key_col).alias("log_key"), *payload).schema
-    buffered = stream_df.select(
-        key_partition(key_col, table.partition_count).alias(PARTITION),
+    buffered = route(stream_df.withColumn(KEY, F.col(key_col)), table).select(
+        PARTITION,
         epoch_micros("arrival_ts").alias("arrival_us"),
         F.col("recv_seq").cast("long"),
-        F.to_json(F.struct(F.col(key_col).alias("log_key"), *payload)).alias("row_json"),
+        F.to_json(F.struct(F.col(key_col).alias("log_key"), *payload), EXACT_TIMES).alias("row_json"),
     )
     flushed = buffered.groupBy(PARTITION).transformWithStateInPandas(
         statefulProcessor=CountOrTimerBuffer(count, interval_ms),
@@ -148,7 +153,7 @@ def start_buffered_writer(
             if not HadoopFS(spark).exists(report):
                 batch_df.select(PARTITION, "flush_no", "reason", "recv_seq").write.parquet(report)
             rows = batch_df.select(
-                "flush_no", "arrival_us", "recv_seq", F.from_json("row_json", schema).alias("r")
+                "flush_no", "arrival_us", "recv_seq", F.from_json("row_json", schema, EXACT_TIMES).alias("r")
             ).select("flush_no", "arrival_us", "recv_seq", "r.*")
             append(rows, table, writer_id=key, batch_id=batch_id,
                    order_by=["flush_no", "arrival_us", "recv_seq"], columns=columns,

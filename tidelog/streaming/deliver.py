@@ -1,6 +1,7 @@
 """Delivering a stream's micro-batches into a folder exactly once.
 
-Each micro-batch is written to a staging folder and renamed to ``batch-<id>``; a replayed
+Each micro-batch is written to a staging folder and renamed to ``batch-<run>-<id>``, where
+``run`` stands for the stream's checkpoint, so several streams can share a folder; a replayed
 micro-batch (Spark re-runs the last one after a failure) finds its folder and writes
 nothing. A callback then runs for the delivered folder, for example to save a consumer's
 positions, so progress is recorded only after the output exists.
@@ -8,6 +9,7 @@ positions, so progress is recorded only after the output exists.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -19,8 +21,17 @@ from tidelog.fs import HadoopFS
 from tidelog.functions import OFFSET, PARTITION
 
 
-def batch_folder(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/batch-{batch_id:012d}"
+def run_name(checkpoint: str) -> str:
+    """A short name for a checkpoint, the same on every restart.
+
+    Micro-batch numbers start again at 0 under a new checkpoint, so they name a batch only
+    together with it.
+    """
+    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def batch_folder(out_dir: str, batch_id: int, run: str) -> str:
+    return f"{out_dir.rstrip('/')}/batch-{run}-{batch_id:012d}"
 
 
 # Up to this many partitions, a delivered micro-batch's per-partition stats are observed
@@ -57,8 +68,9 @@ def write_batch_once(
     tasks: int | None = None,
     partitions: list[int] | None = None,
     order_cols: tuple[str, ...] = (PARTITION, OFFSET),
+    run: str = "single",
 ) -> tuple[str, bool, dict[int, tuple[int, int]] | None]:
-    """Write one micro-batch as ``batch-<id>`` unless it is already there.
+    """Write one micro-batch as ``batch-<run>-<id>`` unless it is already there.
 
     With ``ordered`` each written file lists its records in (log_partition, log_offset)
     order. ``tasks`` fixes the number of tasks that read and write the batch. With
@@ -67,7 +79,7 @@ def write_batch_once(
     """
     spark = batch_df.sparkSession
     fs = HadoopFS(spark)
-    target = batch_folder(out_dir, batch_id)
+    target = batch_folder(out_dir, batch_id, run)
     if fs.exists(target):
         return target, False, None
     out = batch_df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -120,7 +132,7 @@ def deliver_stream(
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         folder, _, stats = write_batch_once(
             batch_df, out_dir, batch_id, ordered=ordered, tasks=tasks, partitions=partitions,
-            order_cols=order_cols,
+            order_cols=order_cols, run=run_name(checkpoint),
         )
         if after_batch is not None:
             after_batch(folder, batch_id, stats)

@@ -15,7 +15,7 @@ nothing.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +28,34 @@ from tidelog.operators.batching import (
     check_flush_settings,
 )
 from tidelog.sources.catalog import LakeTable
+from tidelog.streaming.deliver import batch_folder, run_name
 from tidelog.table.append import AppendError, AppendResult, append, ranges_for
 from tidelog.table.writer import as_records, split_null_keys
 
 
 def writer_key(writer_id: str, checkpoint: str) -> str:
     """A writer id that is stable across restarts of one checkpoint and new for a new one."""
-    digest = hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    return f"{writer_id}.{digest}"
+    return f"{writer_id}.{run_name(checkpoint)}"
+
+
+def set_aside(rejected: DataFrame, folder: str | None, run: str, batch_id: int) -> None:
+    """Keep a micro-batch's rejected rows in ``folder``, once however often it is replayed.
+
+    The rows appear with one rename, so a write that was cut short is simply done again.
+    Without a folder, rejected rows are an error rather than a silent loss.
+    """
+    if folder is None:
+        if not rejected.isEmpty():
+            raise AppendError("rows with a null key need a quarantine_dir")
+        return
+    fs = HadoopFS(rejected.sparkSession)
+    target = batch_folder(folder, batch_id, run)
+    if fs.exists(target):
+        return
+    staging = f"{folder.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    rejected.write.parquet(staging)
+    if not fs.rename(staging, target):
+        raise AppendError(f"could not keep rejected rows in {target}")
 
 
 def start_writer(
@@ -72,10 +92,7 @@ def start_writer(
         batch_df.persist()
         try:
             accepted, rejected = split_null_keys(batch_df, key_col)
-            if quarantine_dir is not None:
-                target = f"{quarantine_dir.rstrip('/')}/batch-{batch_id:012d}"
-                if not HadoopFS(batch_df.sparkSession).exists(target):
-                    rejected.write.parquet(target)
+            set_aside(rejected, quarantine_dir, run_name(checkpoint), batch_id)
             result = append(
                 as_records(accepted, key_col),
                 table,
