@@ -18,7 +18,7 @@ from tidelog.sources.catalog import TableSpec
 from tidelog.sources.consumer import Consumer
 from tidelog.streaming.buffer import EXACT_TIMES
 from tidelog.streaming.sink import set_aside
-from tidelog.table.append import AppendError, append
+from tidelog.table.append import AppendError, append, import_records
 from tidelog.table.layout import TableLog, create_table
 
 SPEC = TableSpec(name="t", partition_count=2, key_column="k", columns=("amount",), column_types=("double",))
@@ -90,3 +90,69 @@ def test_buffered_text_keeps_microseconds(spark):
     df = spark.createDataFrame([(exact, exact, ["a"])], "a timestamp_ntz, b timestamp, c array<string>")
     text = df.select(F.to_json(F.struct("*"), EXACT_TIMES).alias("j"))
     assert text.select(F.from_json("j", df.schema, EXACT_TIMES).alias("r")).select("r.*").collect() == df.collect()
+
+
+def _one_partition(spark, later_first: bool):
+    """Offsets 0-4 and 5-9 of one partition in two files; the later ones can look older."""
+    spec = TableSpec("one", 1, "k", ("kind", "amount"), ("string", "double"))
+    table = create_table(spark, tempfile.mkdtemp(prefix="run-one-") + "/t", spec)
+    for batch, offsets in enumerate((range(5), range(5, 10))):
+        _import_offsets(spark, table, offsets, batch)
+    for folder in os.listdir(table.data_path):
+        stamp = 1_700_000_000 + (-1 if later_first else 1) * int("__import1__" in folder)
+        for name in os.listdir(os.path.join(table.data_path, folder)):
+            os.utime(os.path.join(table.data_path, folder, name), (stamp, stamp))
+    return table
+
+
+def _import_offsets(spark, table, offsets, batch):
+    rows = spark.createDataFrame(
+        [(0, o, "a", "x", 1.0) for o in offsets],
+        "log_partition int, log_offset long, log_key string, kind string, amount double",
+    )
+    import_records(rows.coalesce(1), table, writer_id=f"import{batch}", batch_id=batch)
+
+
+def test_position_waits_for_records_of_files_taken_later(spark, monkeypatch):
+    table = _one_partition(spark, later_first=True)
+    ck, out = tempfile.mkdtemp(prefix="run-ck-"), tempfile.mkdtemp(prefix="run-out-")
+    real = Consumer.apply_stats
+
+    def crash_once(self, stats):
+        monkeypatch.setattr(Consumer, "apply_stats", real)
+        real(self, stats)
+        raise RuntimeError("made-up crash after the first delivered micro-batch")
+
+    monkeypatch.setattr(Consumer, "apply_stats", crash_once)
+    with pytest.raises(Exception, match="made-up crash"):
+        Consumer(spark, table, ck).read_to_end(out, columns=[], max_files_per_trigger=1)
+    restarted = Consumer(spark, table, ck, read_count=100)
+    assert restarted.delivered(out, []).agg(F.min("log_offset")).first()[0] == 5
+    assert restarted.positions() == {0: -1}
+    with pytest.raises(RuntimeError, match="has not finished"):
+        restarted.poll(columns=[])
+    got = restarted.read_to_end(out, columns=[], max_files_per_trigger=1)
+    assert sorted(r.log_offset for r in got.collect()) == list(range(10))
+    assert restarted.positions() == {0: 9}
+    assert restarted.poll(columns=[]).count() == 0
+
+
+def test_polls_and_streams_take_turns(spark):
+    table = _one_partition(spark, later_first=False)
+    ck, out = tempfile.mkdtemp(prefix="run-ck-"), tempfile.mkdtemp(prefix="run-out-")
+    polled = []
+
+    def poll():
+        consumer = Consumer(spark, table, ck, read_count=3)
+        taken = consumer.poll(columns=[]).select("log_partition", "log_offset").collect()
+        consumer.commit_delivered(spark.createDataFrame(taken, "log_partition int, log_offset long"))
+        polled.extend(r.log_offset for r in taken)
+
+    poll()
+    Consumer(spark, table, ck).read_to_end(out, columns=[])
+    _import_offsets(spark, table, range(10, 15), 2)
+    poll()
+    got = Consumer(spark, table, ck).read_to_end(out, columns=[])
+    assert sorted(polled) == [0, 1, 2, 10, 11, 12]
+    assert sorted(polled + [r.log_offset for r in got.collect()]) == list(range(15))
+    assert Consumer(spark, table, ck).positions() == {0: 14}

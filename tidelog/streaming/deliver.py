@@ -115,6 +115,7 @@ def deliver_stream(
     ordered: bool = True,
     tasks: int | None = None,
     query_name: str | None = None,
+    finished: int = -1,
     processing_time: str | None = None,
     partitions: list[int] | None = None,
     order_cols: tuple[str, ...] = (PARTITION, OFFSET),
@@ -127,9 +128,13 @@ def deliver_stream(
 
     Without ``processing_time`` the query runs until everything available is delivered and
     then stops (``availableNow``); with it the query keeps following new data until stopped.
+    Micro-batches up to ``finished`` were dealt with before and are passed over if Spark replays
+    them.
     """
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
+        if batch_id <= finished:
+            return
         folder, _, stats = write_batch_once(
             batch_df, out_dir, batch_id, ordered=ordered, tasks=tasks, partitions=partitions,
             order_cols=order_cols, run=run_name(checkpoint),
