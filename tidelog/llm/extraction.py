@@ -134,9 +134,13 @@ def extract_text(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page.
 
     Blocks follow each other in page order, a line each. ``sample`` bounds how many pages lend
-    their texts to the training layouts; they are taken by hash. A null or empty page has an
-    empty text. Repeated rows are extracted alike; an empty table gives no rows.
+    their texts to the training layouts; they are taken by hash, a repeated page once. A null or
+    empty page has an empty text. Repeated rows are extracted alike; an empty table gives no rows.
     """
-    chosen = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).select("html")
-    trees = learn([row["html"] for row in chosen.collect()])
+    # The largest hash of the sample comes first: a sorted limit over whole pages would send
+    # that many pages of every task to the driver.
+    hashed = pages.where("html is not null").select("page_id", "html", F.xxhash64("page_id").alias("hash"))
+    last = hashed.select("hash").orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash", "page_id").agg(F.min("html").alias("html"))
+    trees = learn([row["html"] for row in sorted(chosen.collect(), key=lambda row: row["hash"])])
     return pages.select("page_id", "url", "html").mapInArrow(main_texts(trees), "page_id long, url string, text string")
