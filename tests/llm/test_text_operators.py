@@ -124,6 +124,24 @@ def test_repeated_paragraph_is_removed_once(documents):
     assert left == {0: texts[0], 1: None, 2: "", 3: texts[3], 4: texts[4].split("\n")[0]}
 
 
+def test_repeated_passages_do_not_depend_on_lines(documents):
+    rng = random.Random(18)
+    shared, short = sentence(rng, 50).split(), sentence(rng, 50).split()
+    before, after, other = sentence(rng, 90), sentence(rng, 120), sentence(rng, 200)
+    texts = [
+        f"{before} {' '.join(shared)} {sentence(rng, 80)}", f"{other} {' '.join(shared)} {after}",
+        "\n".join(" ".join(short[k : k + 10]) for k in range(0, 50, 10)),
+        "\n".join([before[::-1], *[" ".join(short[k : k + 7]) for k in range(0, 50, 7)], after[::-1]]), None, "same " * 100,
+    ]
+    docs = documents(texts)
+    found = {(r.doc_id, r.first_word, r.n_words, r.keeper_doc, r.keeper_word) for r in passages.repeated_passages(docs).where("removed").collect()}
+    assert found == {(1, 200, 50, 0, 90), (3, 90, 50, 2, 0), (5, 20, 80, 5, 0)}
+    left = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
+    assert left == {
+        0: texts[0], 1: f"{other} {after}", 2: texts[2], 3: f"{before[::-1]}\n{after[::-1]}", 4: None, 5: "same " * 20,
+    }
+
+
 def test_edited_test_items_are_found(spark, documents):
     rng = random.Random(9)
     item = sentence(rng, 40).split()

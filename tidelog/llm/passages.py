@@ -1,27 +1,40 @@
-"""Finding passages that are repeated across documents, paragraph by paragraph.
+"""Finding passages that are repeated across documents, whatever their lines.
 
 Every line with enough words is a paragraph. Paragraphs that share a band of MinHash values are
 joined and verified by the exact Jaccard similarity of their word runs; of each component of
 verified links, all paragraphs but the first are marked for removal.
+
+Passages that are repeated word for word are also found inside longer lines and across short
+ones: every text is sampled at runs of words chosen by their content, so that copies are sampled
+at the same words, and neighbouring runs that occur elsewhere are merged. Both ways keep the copy
+that comes first by document and place, so something is always left of what is cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm import measures
 from tidelog.llm.components import components
 from tidelog.llm.shingles import THRESHOLD, cells, distinct_sets, exact_links, shared_bands, shingle_sets
 from tidelog.llm.storage import stored
-from tidelog.llm.words import pieces
+from tidelog.llm.words import pieces, text_words, windows
 from tidelog.operators.joins import join_small
 
 SHORTEST = 20
 RECALL = 0.995
+# Of so many runs in a row, the one with the smallest hash is sampled: first to find the documents
+# that share a passage, then to find the passages in them.
+WIDE_STEP = 31
+STEP = 9
+AROUND = STEP - 1  # words before and after a sampled run that are compared one by one
+_WORD = re.compile(measures.WORD)
 
 
 def tuned_bands(threshold: float, recall: float, most_hashes: int = 80) -> tuple[int, int]:
@@ -90,12 +103,187 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD, shortest:
     )
 
 
+def sampled(runs: np.ndarray, whole: np.ndarray, step: int) -> np.ndarray:
+    """Places of the runs that are smallest among some ``step`` neighbours.
+
+    ``whole`` marks the runs within one text. Any ``step`` runs in a row have a sampled one, and
+    which one depends on nothing but their words.
+    """
+    last = np.iinfo(np.uint64).max
+    padded = np.full(len(runs) + 2 * (step - 1), last, np.uint64)
+    padded[step - 1 : step - 1 + len(runs)] = np.where(whole, runs, last)
+    least = np.lib.stride_tricks.sliding_window_view(padded, step).min(axis=1)
+    highest = np.lib.stride_tricks.sliding_window_view(least, step).max(axis=1)
+    return np.flatnonzero(whole & (runs == highest))
+
+
+def coarse_runs(width: int) -> Callable:
+    """Few sampled runs of each text."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", 1_000_000):
+            words, counts = text_words(batch.column("text").to_pylist())
+            runs = windows(words, width)
+            if not len(runs):
+                continue
+            owner = np.repeat(np.arange(len(counts)), counts)
+            at = sampled(runs, owner[: len(runs)] == owner[width - 1 :], WIDE_STEP)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner[at])), pa.array(at - (np.cumsum(counts) - counts)[owner[at]]),
+                 pa.array(runs[at].view(np.int64))],
+                names=["doc_id", "place", "run"],
+            )
+
+    return run
+
+
+def sharing_documents(docs: DataFrame, width: int) -> DataFrame:
+    """The documents that have a coarsely sampled run in common with another place."""
+    runs = stored(
+        docs.select("doc_id", "text").mapInArrow(coarse_runs(width), "doc_id long, place long, run long"), "coarse-runs"
+    )
+    number = F.coalesce("doc_id", F.lit(-(2**63)))
+    shared = stored(
+        runs.groupBy("run").agg(
+            F.min(number).alias("low"), F.max(number).alias("high"), F.min("place").alias("first"), F.max("place").alias("last")
+        ).where("low <> high or first <> last").select("run"),
+        "coarse-shared-runs",
+    )
+    sharing = stored(runs.join(shared, "run").select("doc_id").distinct(), "sharing-documents")
+    return join_small(docs.select("doc_id", "text"), sharing, ["doc_id"], null_safe=True)
+
+
+def sampled_runs(width: int) -> Callable:
+    """Sampled runs of each text with a byte for each of the words around them, nearest lowest.
+
+    A byte is 0 where the text has no more words, and only there.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", 1_000_000):
+            words, counts = text_words(batch.column("text").to_pylist())
+            runs = windows(words, width)
+            if not len(runs):
+                continue
+            owner = np.repeat(np.arange(len(counts)), counts)
+            at = sampled(runs, owner[: len(runs)] == owner[width - 1 :], STEP)
+            marks = words % np.uint64(255) + np.uint64(1)
+            before, after = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+            for k in range(AROUND):
+                for sums, place in ((before, at - 1 - k), (after, at + width + k)):
+                    near = np.clip(place, 0, len(words) - 1)
+                    inside = (near == place) & (owner[near] == owner[at])
+                    sums |= np.where(inside, marks[near], np.uint64(0)) << np.uint64(8 * k)
+            starts = np.cumsum(counts) - counts
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner[at])), pa.array((at - starts[owner[at]]).astype(np.int64)),
+                 *[pa.array(values.view(np.int64)) for values in (runs[at], before, after)]],
+                names=["doc_id", "place", "run", "before", "after"],
+            )
+
+    return run
+
+
+def _same_words(one: Column, other: Column) -> Column:
+    """How many words next to two equal runs are equal too, from the nearest on."""
+    total = F.lit(0)
+    for k in range(AROUND):
+        mask = (1 << 8 * (k + 1)) - 1
+        mask = F.lit(mask if mask < 1 << 63 else -1).cast("long")
+        equal = one.bitwiseXOR(other).bitwiseAND(mask) == 0
+        total += (equal & (F.shiftrightunsigned(one, 8 * k).bitwiseAND(F.lit(255)) != 0)).cast("int")
+    return total
+
+
+def repeated_runs(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """Passages that occur word for word in another place, regardless of lines and case.
+
+    Passages of ``shortest + WIDE_STEP - 1`` words or more are always found, shorter ones down to
+    ``shortest`` words only by chance. ``first_word`` (from 0) and ``n_words`` say where the
+    passage is; ``keeper_doc`` and ``keeper_word`` where its first words come first. ``repeats``
+    is the number of copies of its most frequent part. ``removed`` is false for the passages that
+    come first. A copy that overlaps its own first place is part of it.
+    """
+    runs = stored(
+        sharing_documents(docs, shortest).mapInArrow(
+            sampled_runs(shortest), "doc_id long, place long, run long, before long, after long"
+        ),
+        "sampled-runs",
+    )
+    shared = stored(
+        runs.groupBy("run").agg(
+            F.min(F.struct("doc_id", "place", "before", "after")).alias("keeper"),
+            F.max(F.struct("doc_id", "place")).alias("last"), F.count("*").alias("repeats"),
+        ).where("struct(keeper.doc_id, keeper.place) <> last").drop("last"),
+        "shared-runs",
+    )
+    own_text = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id"))
+    kept_end = F.when(own_text, F.col("keeper.place") + shortest).otherwise(0)
+    removed = ~own_text | (F.col("place") >= kept_end)
+    before, after = (_same_words(F.col(c), F.col(f"keeper.{c}")) for c in ("before", "after"))
+    start = F.when(removed, F.greatest(F.col("place") - before, kept_end)).otherwise(F.col("place"))
+    spans = runs.join(shared, "run").select(
+        "doc_id", "repeats", removed.alias("removed"), start.alias("start"),
+        (F.col("place") + shortest + F.when(removed, after).otherwise(0)).alias("end"),
+        F.col("keeper.doc_id").alias("keeper_doc"),
+        (F.col("keeper.place") - F.col("place") + start).alias("keeper_word"),
+    )
+    in_order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passage = F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
+        .withColumn("passage", passage)
+        .groupBy("doc_id", "removed", "passage").agg(
+            F.min(F.struct("start", "keeper_doc", "keeper_word")).alias("first"), F.max("end").alias("end"),
+            F.max("repeats").alias("repeats"),
+        )
+        .select(
+            "doc_id", F.col("first.start").alias("first_word"), (F.col("end") - F.col("first.start")).alias("n_words"),
+            "first.keeper_doc", "first.keeper_word", "repeats", "removed",
+        )
+    )
+
+
+def repeated_passages(docs: DataFrame, threshold: float = THRESHOLD, shortest: int = SHORTEST) -> DataFrame:
+    """Repeated paragraphs, and passages repeated word for word inside or across lines.
+
+    ``paragraph`` and ``keeper_paragraph`` are set for the former, ``first_word`` and
+    ``keeper_word`` for the latter. The two can overlap.
+    """
+    return repeated_paragraphs(docs, threshold, shortest).unionByName(
+        repeated_runs(docs, shortest), allowMissingColumns=True
+    )
+
+
+def cut_text(text: str | None, lines: list[int] | None, spans: list[tuple[int, int]] | None) -> str | None:
+    """``text`` without the given lines and the given spans of words (first, end)."""
+    if text is None or not (lines or spans):
+        return text
+    cut_lines, left, at = set(lines or ()), [], 0
+    for number, line in enumerate(text.split("\n")):
+        words = [word.start() for word in _WORD.finditer(line)]
+        here = [(max(a - at, 0), min(b - at, len(words))) for a, b in spans or ()]
+        here = sorted((a, b) for a, b in here if a < b)
+        at += len(words)
+        if number in cut_lines:
+            continue
+        for a, b in reversed(here):
+            line = line[: words[a]] + (line[words[b] :] if b < len(words) else "")
+        if not here or _WORD.search(line):
+            left.append(line)
+    return "\n".join(left)
+
+
 def without_repeats(docs: DataFrame, threshold: float = THRESHOLD, shortest: int = SHORTEST) -> DataFrame:
-    """``docs`` with the marked paragraphs cut out of ``text``; all documents and columns stay."""
+    """``docs`` with the marked passages cut out of ``text``; all documents and columns stay."""
+    span = F.struct(F.col("first_word").alias("first"), (F.col("first_word") + F.col("n_words")).alias("end"))
     cut = (
-        repeated_paragraphs(docs, threshold, shortest).where("removed")
-        .groupBy("doc_id").agg(F.collect_set("paragraph").alias("cut_paragraphs"))
+        repeated_passages(docs, threshold, shortest).where("removed")
+        .groupBy("doc_id").agg(
+            F.collect_set("paragraph").alias("cut_paragraphs"),
+            F.collect_list(F.when(F.col("first_word").isNotNull(), span)).alias("cut_words"),
+        )
     )
-    rest = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("cut_paragraphs", at))
-    text = F.when(F.col("cut_paragraphs").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    text = F.udf(lambda *row: cut_text(*row), "string")("text", "cut_paragraphs", "cut_words")
     return join_small(docs, cut, ["doc_id"], "left").withColumn("text", text).select(*docs.columns)

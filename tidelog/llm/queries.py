@@ -65,8 +65,8 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs repeated across documents, and which of them to remove."""
-    return passages.repeated_paragraphs(_table(spark, folder, "documents"))
+    """Passages repeated across documents, and which of them to remove."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
