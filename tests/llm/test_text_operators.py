@@ -7,12 +7,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidelog.llm import classifier, decontamination, extraction, language, mixing
 from tidelog.llm import near_copies, passages, pitman_yor, rules, sharding
 from tidelog.llm.components import components
+from tidelog.llm.html_nodes import Page
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "x", "É ß \U0001f600", "same same same same same same same same same same same same"]
@@ -205,6 +207,16 @@ def test_main_text_of_pages(spark):
     }
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>t</title><body>", "<head><meta charset='utf-8'><title>t</title><style>p {}</style>", "<title>t</title>",
+    "<head><title>t</title></head><body><svg/><iframe src='x'/>", "<head><script>1</script></head><svg><style/></svg>",
+])
+def test_text_after_unseen_elements_is_kept(start):
+    # Made-up pages that leave out end tags.
+    page = Page(f"<html>{start}<p>All of <b>this</b> is read.</p>")
+    assert page.blocks(np.ones(len(page.tags), bool)) == "All of this is read."
+
+
 def test_empty_tables(spark, documents):
     none = documents(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

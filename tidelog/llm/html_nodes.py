@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 import numpy as np
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg canvas audio video select textarea button".split())
+UNSEEN = frozenset("title script style template noscript iframe object svg canvas audio video select textarea button".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 # An opening tag of the key closes an open element of the value, up to the nearest container.
 CLOSES = {
@@ -35,22 +36,29 @@ CONTENT_MARK = "\ue000"  # marks main text in training pages
 
 
 class Page(HTMLParser):
-    """Elements in page order. ``texts`` has (element, text) and, with element -1, block borders."""
+    """Elements in page order. ``texts`` has (element, text) and, with element -1, block borders.
+
+    The head ends, also without an end tag, at the first tag or text that cannot stand in it.
+    """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.tokens = ["html"], [-1], [frozenset()]
         self.texts: list[tuple[int, str]] = []
-        self.open, self.hidden = [0], 0
+        self.open, self.in_head = [0], False
+        self.unseen, self.depth = "", 0  # the unseen element that is open, and how often
         self.feed(html or "")
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
-            self.hidden += tag in UNSEEN
+        if self.depth:
+            self.depth += tag == self.unseen
             return
+        self.in_head = tag == "head" or self.in_head and tag in IN_HEAD
         if tag in UNSEEN:
-            self.hidden = 1
+            self.unseen, self.depth = tag, 1
+            return
+        if self.in_head:
             return
         if tag not in INLINE:
             self._close_implied("p" if tag not in CLOSES else tag, CLOSES.get(tag, ("p",)))
@@ -75,11 +83,15 @@ class Page(HTMLParser):
                 return
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in UNSEEN:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            self.hidden -= tag in UNSEEN
+        if self.depth:
+            self.depth -= tag == self.unseen
+            return
+        if tag == "head":
+            self.in_head = False
             return
         if tag not in INLINE:
             self.texts.append((-1, ""))
@@ -91,7 +103,10 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden and data:
+        if self.depth or self.in_head and data.isspace():
+            return
+        self.in_head = False
+        if data:
             self.texts.append((self.open[-1], data))
 
     def blocks(self, kept: np.ndarray) -> str:
