@@ -156,6 +156,15 @@ def test_edited_test_items_are_found(spark, documents):
     assert 0.8 < row.score < 1
 
 
+def test_long_parts_of_test_items_are_found(spark, documents):
+    rng = random.Random(19)
+    item = sentence(rng, 300).split()
+    texts = [" ".join([sentence(rng, 200), *item[a:b], sentence(rng, 200)]) for a, b in ((0, 0), (150, 290), (20, 60))]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.end_word) for r in decontamination.find_leaks(documents(texts), items).collect()}
+    assert found == {1: (200, 340), 2: (200, 240)}
+
+
 def test_language_and_quality_of_held_out_texts(spark, documents):
     rng = random.Random(4)
     kinds = {"aa": "kala mata rana", "bb": "struth blenk frosch"}

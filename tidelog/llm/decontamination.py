@@ -3,7 +3,7 @@
 For each test item, the rarest word runs of all its parts are its seeds. Where a training text
 has a seed, the passage around it is aligned with the item by the Smith-Waterman method, which
 allows for changed, added and left-out words. The score is the alignment's share of the best
-possible one.
+possible one. A long passage counts even if it is a small share of its item.
 
 Test items are the query set: they go to all tasks in blocks of bounded size, and every text is
 held against every block.
@@ -24,6 +24,7 @@ from tidelog.llm.words import pieces, text_words, windows
 SEED_WORDS = 3
 PART = 6  # of so many runs in a row, the rarest is a seed
 LEAST_SCORE = 0.5
+ENOUGH_WORDS = 25  # an alignment worth so many matched words counts whatever its share
 ITEMS_PER_BLOCK = 20_000
 MATCH, OTHER, GAP = 1.0, -0.5, -0.75
 
@@ -111,7 +112,7 @@ def _padded(parts: list[np.ndarray], filler: int) -> np.ndarray:
     return out
 
 
-def leaks_of(items: Items, least: float) -> Callable:
+def leaks_of(items: Items, least: float, enough: float) -> Callable:
     """Align every seeded passage of the texts; keep the best one of each text and item."""
 
     def candidates(runs: np.ndarray, whole: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ def leaks_of(items: Items, least: float) -> Callable:
                 passages = [words[a:b] for a, b in zip(first, last, strict=True)]
                 scores, rows, columns = align(_padded(own, 0), _padded(passages, 1))
                 share = scores / np.array([len(w) * MATCH for w in own])
-                kept = np.flatnonzero(share >= least)
+                kept = np.flatnonzero((share >= least) | (scores >= enough * MATCH))
                 if not len(kept):
                     continue
                 # From the end backwards, the same alignment ends where the passage starts.
@@ -166,9 +167,14 @@ def leaks_of(items: Items, least: float) -> Callable:
     return find
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, enough: float = ENOUGH_WORDS
+) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and the passage's words for every text with a test item.
 
+    A text has an item if its best alignment reaches the share ``least`` of the item, or is worth
+    ``enough`` matched words.
+
     Words are runs of letters, digits and non-ASCII characters; case does not count. ``first_word`` and ``end_word`` say where the best passage lies in the text. Items of
     fewer than ``SEED_WORDS`` words, and null items, have no seed and are never found. Null and
     empty texts are clean. Repeated rows give repeated results; other columns are ignored.
@@ -192,7 +198,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) ->
             np.array([row["item_id"] for row in rows]), words, seeds[order], owner[order], np.concatenate(places)[order]
         )
         found = texts.mapInArrow(
-            leaks_of(queries, least), "doc_id long, item_id long, score double, first_word long, end_word long"
+            leaks_of(queries, least, enough), "doc_id long, item_id long, score double, first_word long, end_word long"
         )
         result = found if result is None else result.unionByName(found)
     if result is None:
