@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import classifier, decontamination, extraction, language, mixing, near_copies, passages, pitman_yor, rules, sharding
+from tidelog.llm import alignment, classifier, decontamination, extraction, language, mixing, near_copies
+from tidelog.llm import passages, phrases, pitman_yor, rules, secrets, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +81,36 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = extraction.extract_text(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each general kind, and where all of them lie."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    general = [rule.kind for rule in secrets.GENERAL_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in general]
+    base = of(general)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def token_alignment(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    ``vocabularies`` is the folder of the vocabulary files; TOKENIZER_DIR names it by default.
+    """
+    where = vocabularies or os.environ["TOKENIZER_DIR"]
+    first, second = (
+        alignment.VocabularyFile.read(f"{where}/{name}") for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
+    )
+    return alignment.align_tokens(_table(spark, folder, "documents"), first, second)
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
