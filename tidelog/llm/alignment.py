@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -84,28 +84,55 @@ def _pieces(content: bytes) -> Encoder:
     return Encoder(lambda texts: model.encode(texts, num_threads=1), token_bytes)
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], sizes_a: list[int], sizes_b: list[int]) -> tuple[str, list[int]]:
-    """The groups of two id tuples that cover the same bytes, as text ``a1,a2|b1;a3|b2``, and all links."""
-    groups, links = [], []
-    i = j = 0
-    while i < len(a):
-        first_a, first_b = i, j
-        ahead = sizes_a[a[i]] - sizes_b[b[j]]
-        i, j = i + 1, j + 1
-        while ahead:
-            if ahead < 0:
-                ahead += sizes_a[a[i]]
-                i += 1
-            else:
-                ahead -= sizes_b[b[j]]
-                j += 1
-        own_a, own_b = a[first_a:i], b[first_b:j]
-        groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-        links += [x << _SHIFT | y for x in own_a for y in own_b]
-    return ";".join(groups), links
-
-
-def _flat(lists: list[list[int]]) -> np.ndarray:
+def align_window(a: tuple[int, ...], b: tuple[int, ...], sizes_a: list[int], sizes_b: list[int]) -> tuple[int, ...]:
+    """All links between two id tuples that cover the same bytes."""
+    if len(a) == 1 or len(b) == 1:
+        return tuple([x << _SHIFT | y for x in a for y in b])
+    links = []
+    i = j = from_i = from_j = ahead = 0  # by how many bytes the first side is ahead
+    while i < len(a) or ahead:
+        if ahead <= 0:
+            ahead += sizes_a[a[i]]
+            i += 1
+        else:
+            ahead -= sizes_b[b[j]]
+            j += 1
+        if not ahead:
+            links += [x << _SHIFT | y for x in a[from_i:i] for y in b[from_j:j]]
+            from_i, from_j = i, j
+    return tuple(links)
+
+
+def _written_groups(
+    a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All groups as bytes ``a1,a2|b1;a3|b2;``, and how many bytes there are up to each group's end.
+
+    ``ends_a`` and ``ends_b`` say where groups end among the ids.
+    """
+    group_a = np.repeat(np.arange(len(ends_a)), np.diff(ends_a, prepend=0))
+    group_b = np.repeat(np.arange(len(ends_b)), np.diff(ends_b, prepend=0))
+    at_a = np.arange(len(a)) + np.concatenate([[0], ends_b])[group_a]
+    at_b = np.arange(len(b)) + ends_a[group_b]
+    ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[at_a], ids[at_b] = a, b
+    marks[at_a[ends_a - 1]], marks[at_b[ends_b - 1]] = ord("|"), ord(";")
+    digits = len(str(ids.max()))
+    sizes = np.ones(len(ids), np.int64)
+    for k in range(1, digits):
+        sizes += ids >= 10**k
+    # Each id right-aligned in a row of its own, its mark in the last column.
+    rows = np.empty((len(ids), digits + 1), np.uint8)
+    rest = ids
+    for k in range(digits - 1, -1, -1):
+        rest, digit = np.divmod(rest, 10)
+        rows[:, k] = digit + ord("0")
+    rows[:, digits] = marks
+    written = rows[np.arange(digits + 1) >= (digits - sizes)[:, None]]
+    return written, np.cumsum(sizes + 1)[at_b[ends_b - 1]]
+
+
+def _flat(lists: Sequence[Sequence[int]]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
 
 
@@ -122,7 +149,7 @@ class _Aligner:
     def __init__(self, first: VocabularyFile, second: VocabularyFile):
         self.first, self.second = first.encoder(), second.encoder()
         self.sizes = [[len(t) for t in encoder.token_bytes] for encoder in (self.first, self.second)]
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, list[int]]] = {}
+        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[int, ...]] = {}
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]], bytes]:
         """Ids by both tokenizers, and all bytes; a text that either one changes has no ids."""
@@ -141,8 +168,8 @@ class _Aligner:
                 ids_a[k], ids_b[k] = [], []
         return ids_a, ids_b, b"".join(data) + b" "
 
-    def windows(self, a: np.ndarray, b: np.ndarray, data: bytes) -> tuple[np.ndarray, ...]:
-        """Where windows end among both ids and in bytes, and where groups end in bytes.
+    def groups(self, a: np.ndarray, b: np.ndarray, data: bytes) -> tuple[np.ndarray, ...]:
+        """Where groups end among both ids and in bytes, and which of them also end a window.
 
         Every text begins with a space, so a window never reaches into the next text.
         """
@@ -155,12 +182,12 @@ class _Aligner:
         shared_a = np.flatnonzero(is_end[ends_a])
         at = ends_a[shared_a]
         cut = np.frombuffer(data, np.uint8)[at] == 0x20
-        return shared_a[cut] + 1, shared_b[cut] + 1, at[cut], at
+        return shared_a + 1, shared_b + 1, at, cut
 
     def distinct(
         self, a: np.ndarray, b: np.ndarray, window_a: np.ndarray, window_b: np.ndarray
-    ) -> tuple[list[tuple[str, list[int]]], np.ndarray]:
-        """The alignments of all different windows, and which one each window has."""
+    ) -> tuple[list[tuple[int, ...]], np.ndarray]:
+        """The links of all different windows, and which one each window has."""
         hashes = mixed(_window_hashes(a, window_a)) + _window_hashes(b, window_b)
         _, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WINDOWS:
@@ -186,30 +213,27 @@ class _Aligner:
             zeros, empty = np.zeros(n, np.int64), pa.array([[]] * n, pa.list_(pa.int64()))
             return {"n_a": zeros, "n_b": zeros, "n_groups": zeros, "n_links": zeros,
                     "groups_sha256": pa.array([""] * n), "pairs": empty, "times": empty}
-        sizes = np.array(self.sizes[0])[a]
-        text_ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(n_a)]
-        window_a, window_b, window_end, group_end = self.windows(a, b, data)
-        found, which = self.distinct(a, b, window_a, window_b)
-        # Windows and groups of each text.
-        upto = np.searchsorted(window_end, text_ends, "right")
-        n_groups = np.diff(np.searchsorted(group_end, text_ends, "right"), prepend=0)
-        names, own = [text for text, _ in found], which.tolist()
-        digests, before = [], 0
-        for end in upto.tolist():
-            text = ";".join(map(names.__getitem__, own[before:end]))
-            digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
-            before = end
+        text_ends = np.concatenate([[0], np.cumsum(np.array(self.sizes[0])[a])])[np.cumsum(n_a)]
+        group_a, group_b, group_end, cut = self.groups(a, b, data)
+        found, which = self.distinct(a, b, group_a[cut], group_b[cut])
+        upto = np.searchsorted(group_end, text_ends, "right")
+        written, size = _written_groups(a, b, group_a, group_b)
+        written, sizes = written.tobytes(), np.concatenate([[0], size])[upto].tolist()
+        digests = [
+            hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else ""
+            for start, end in zip([0, *sizes[:-1]], sizes, strict=True)
+        ]
         # Links of each text, equal ones together.
-        n_found = np.array([len(links) for _, links in found])
-        pairs, codes = np.unique(_flat([links for _, links in found]), return_inverse=True)
+        n_found = np.array([len(links) for links in found])
+        pairs, codes = np.unique(_flat(found), return_inverse=True)
         times = n_found[which]
         first = (np.cumsum(n_found) - n_found)[which]
         place = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        owner = np.repeat(np.arange(n), np.diff(upto, prepend=0))
+        owner = np.repeat(np.arange(n), np.diff(np.searchsorted(group_end[cut], text_ends, "right"), prepend=0))
         linked, counts = np.unique(np.repeat(owner, times) * len(pairs) + codes[place], return_counts=True)
         offsets = pa.array(np.searchsorted(linked, np.arange(n + 1) * len(pairs)).astype(np.int32))
         return {
-            "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
+            "n_a": n_a, "n_b": n_b, "n_groups": np.diff(upto, prepend=0),
             "n_links": np.bincount(owner, times, n).astype(np.int64),
             "groups_sha256": pa.array(digests),
             "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs[linked % len(pairs)])),
