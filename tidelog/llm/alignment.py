@@ -2,7 +2,8 @@
 
 Both tokenizers encode every whole text. Where tokens of both end at the same byte and the next
 ones begin with a space, the text is cut into windows. How the tokens inside a window correspond
-depends on their ids alone, so each window is aligned once and remembered by its two id tuples.
+depends on their ids alone, so each window is aligned once and remembered by a hash of its two id
+tuples.
 Inside a window, shared ends cut the tokens into groups; all tokens of a group are linked.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -35,7 +37,7 @@ _SHIFT = 32  # a pair of ids is one number: the first id above so many bits, the
 class Encoder:
     """A tokenizer in a task: ids of texts, and the bytes that each id stands for."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[list[str]], list[Sequence[int]]]
     token_bytes: list[bytes]
 
 
@@ -67,7 +69,11 @@ def _byte_level(content: bytes) -> Encoder:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return Encoder(lambda texts: [encoding.encode_ordinary(f" {text}") for text in texts], sorted(ranks, key=ranks.get))
+
+    def encode(texts: list[str]) -> list[Sequence[int]]:
+        return [encoding.encode_to_numpy(f" {text}", disallowed_special=()) for text in texts]
+
+    return Encoder(encode, sorted(ranks, key=ranks.get))
 
 
 @lru_cache(4)
@@ -84,10 +90,10 @@ def _pieces(content: bytes) -> Encoder:
     return Encoder(lambda texts: model.encode(texts, num_threads=1), token_bytes)
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], sizes_a: list[int], sizes_b: list[int]) -> tuple[int, ...]:
-    """All links between two id tuples that cover the same bytes."""
+def align_window(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> bytes:
+    """All links between two runs of ids that cover the same bytes, as 64-bit numbers."""
     if len(a) == 1 or len(b) == 1:
-        return tuple([x << _SHIFT | y for x in a for y in b])
+        return array("q", [x << _SHIFT | y for x in a for y in b]).tobytes()
     links = []
     i = j = from_i = from_j = ahead = 0  # by how many bytes the first side is ahead
     while i < len(a) or ahead:
@@ -100,7 +106,7 @@ def align_window(a: tuple[int, ...], b: tuple[int, ...], sizes_a: list[int], siz
         if not ahead:
             links += [x << _SHIFT | y for x in a[from_i:i] for y in b[from_j:j]]
             from_i, from_j = i, j
-    return tuple(links)
+    return array("q", links).tobytes()
 
 
 def _written_groups(
@@ -133,6 +139,8 @@ def _written_groups(
 
 
 def _flat(lists: Sequence[Sequence[int]]) -> np.ndarray:
+    if lists and isinstance(lists[0], np.ndarray):
+        return np.concatenate(lists).astype(np.int64)
     return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
 
 
@@ -143,37 +151,60 @@ def _window_hashes(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mixed(((ids << 24) + place).astype(np.uint64)), starts)
 
 
+class _Side:
+    """One of the two tokenizers, with the bytes of its tokens end to end."""
+
+    def __init__(self, vocabulary: VocabularyFile):
+        encoder = vocabulary.encoder()
+        self.encode_texts = encoder.encode
+        self.size_list = [len(t) for t in encoder.token_bytes]
+        self.sizes = np.array(self.size_list)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(encoder.token_bytes), np.uint8)
+
+    def encode(self, texts: list[str], whole: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts, how many each has, and which texts the ids give back byte for byte."""
+        ids = self.encode_texts(texts)
+        counts = np.array([len(own) for own in ids])
+        flat = _flat(ids)
+        sizes = self.sizes[flat]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        text_ends = upto[np.cumsum(counts)]
+        same = np.diff(text_ends, prepend=0) == [len(text) for text in whole]
+        given = self.bytes[np.repeat(self.starts[flat] - upto[:-1], sizes) + np.arange(upto[-1])].tobytes()
+        for k, (end, text) in enumerate(zip(text_ends.tolist(), whole, strict=True)):
+            same[k] = same[k] and given[end - len(text) : end] == text
+        return flat, counts, same
+
+
 class _Aligner:
     """Aligns batches of texts in one task and remembers windows between them."""
 
     def __init__(self, first: VocabularyFile, second: VocabularyFile):
-        self.first, self.second = first.encoder(), second.encoder()
-        self.sizes = [[len(t) for t in encoder.token_bytes] for encoder in (self.first, self.second)]
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[int, ...]] = {}
+        self.first, self.second = _Side(first), _Side(second)
+        self.known: dict[int, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+        """Ids by both tokenizers and their number in each text, and all bytes.
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]], bytes]:
-        """Ids by both tokenizers, and all bytes; a text that either one changes has no ids."""
+        A text that is empty or changed by a tokenizer has no ids.
+        """
         given = [text or "" for text in texts]
-        ids_a, ids_b = self.first.encode(given), self.second.encode(given)
-        data = []
-        for k, text in enumerate(given):
-            whole = b" " + text.encode()
-            same = text and all(
-                b"".join(map(encoder.token_bytes.__getitem__, ids)) == whole
-                for encoder, ids in ((self.first, ids_a[k]), (self.second, ids_b[k]))
-            )
-            if same:
-                data.append(whole)
-            else:
-                ids_a[k], ids_b[k] = [], []
-        return ids_a, ids_b, b"".join(data) + b" "
+        whole = [b" " + text.encode() for text in given]
+        a, n_a, same_a = self.first.encode(given, whole)
+        b, n_b, same_b = self.second.encode(given, whole)
+        same = same_a & same_b & np.array([bool(text) for text in given])
+        if not same.all():
+            a, b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)]
+            n_a, n_b = n_a * same, n_b * same
+        return a, n_a, b, n_b, b"".join(text for text, kept in zip(whole, same, strict=True) if kept) + b" "
 
     def groups(self, a: np.ndarray, b: np.ndarray, data: bytes) -> tuple[np.ndarray, ...]:
         """Where groups end among both ids and in bytes, and which of them also end a window.
 
         Every text begins with a space, so a window never reaches into the next text.
         """
-        ends_a, ends_b = np.cumsum(np.array(self.sizes[0])[a]), np.cumsum(np.array(self.sizes[1])[b])
+        ends_a, ends_b = np.cumsum(self.first.sizes[a]), np.cumsum(self.second.sizes[b])
         is_end = np.zeros(len(data), bool)
         is_end[ends_a] = True
         shared_b = np.flatnonzero(is_end[ends_b])
@@ -186,34 +217,29 @@ class _Aligner:
 
     def distinct(
         self, a: np.ndarray, b: np.ndarray, window_a: np.ndarray, window_b: np.ndarray
-    ) -> tuple[list[tuple[int, ...]], np.ndarray]:
+    ) -> tuple[list[bytes], np.ndarray]:
         """The links of all different windows, and which one each window has."""
         hashes = mixed(_window_hashes(a, window_a)) + _window_hashes(b, window_b)
-        _, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        different, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WINDOWS:
             self.known.clear()
-        found = []
+        keys = different.tolist()
+        found = [self.known.get(key) for key in keys]
         starts_a, starts_b = np.concatenate([[0], window_a[:-1]]), np.concatenate([[0], window_b[:-1]])
-        all_a, all_b = a.tolist(), b.tolist()
-        bounds = (starts_a[example], window_a[example], starts_b[example], window_b[example])
-        for from_a, to_a, from_b, to_b in zip(*(bound.tolist() for bound in bounds), strict=True):
-            key = tuple(all_a[from_a:to_a]), tuple(all_b[from_b:to_b])
-            known = self.known.get(key)
-            if known is None:
-                known = self.known[key] = align_window(*key, *self.sizes)
-            found.append(known)
+        for k in [k for k, links in enumerate(found) if links is None]:
+            at = example[k]
+            own_a, own_b = a[starts_a[at] : window_a[at]].tolist(), b[starts_b[at] : window_b[at]].tolist()
+            found[k] = self.known[keys[k]] = align_window(own_a, own_b, self.first.size_list, self.second.size_list)
         return found, which
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
-        ids_a, ids_b, data = self.encode(texts)
-        n_a, n_b = np.array([len(ids) for ids in ids_a]), np.array([len(ids) for ids in ids_b])
-        a, b = _flat(ids_a), _flat(ids_b)
+        a, n_a, b, n_b, data = self.encode(texts)
         n = len(texts)
         if not len(a):
             zeros, empty = np.zeros(n, np.int64), pa.array([[]] * n, pa.list_(pa.int64()))
             return {"n_a": zeros, "n_b": zeros, "n_groups": zeros, "n_links": zeros,
                     "groups_sha256": pa.array([""] * n), "pairs": empty, "times": empty}
-        text_ends = np.concatenate([[0], np.cumsum(np.array(self.sizes[0])[a])])[np.cumsum(n_a)]
+        text_ends = np.concatenate([[0], np.cumsum(self.first.sizes[a])])[np.cumsum(n_a)]
         group_a, group_b, group_end, cut = self.groups(a, b, data)
         found, which = self.distinct(a, b, group_a[cut], group_b[cut])
         upto = np.searchsorted(group_end, text_ends, "right")
@@ -224,8 +250,8 @@ class _Aligner:
             for start, end in zip([0, *sizes[:-1]], sizes, strict=True)
         ]
         # Links of each text, equal ones together.
-        n_found = np.array([len(links) for links in found])
-        pairs, codes = np.unique(_flat(found), return_inverse=True)
+        n_found = np.array([len(links) // 8 for links in found])
+        pairs, codes = np.unique(np.frombuffer(b"".join(found), np.int64), return_inverse=True)
         times = n_found[which]
         first = (np.cumsum(n_found) - n_found)[which]
         place = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
@@ -252,7 +278,7 @@ def token_links(docs: DataFrame, first: VocabularyFile, second: VocabularyFile)
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _Aligner(first, second)
-        for batch in pieces(batches, "text", 2_000_000):
+        for batch in pieces(batches, "text", 1_000_000):
             columns = aligner.align(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **columns})
 

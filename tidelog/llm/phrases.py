@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.storage import stored
 from tidelog.llm.words import hash_spans, mixed, pieces, windows, word_spans
-from tidelog.operators.joins import join_small
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
-WORDS_PER_CHUNK = 24  # on average; longer chunks repeat less often, shorter ones overlap more
+WORDS_PER_CHUNK = 40  # on average; longer chunks repeat less often, shorter ones overlap more
 FILTER_BITS = 1 << 25
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])  # no phrase reaches across
@@ -121,7 +120,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count(sizes: range, part: int, common: np.ndarray | None) -> Callable:
     """Count runs of the given sizes whose parts of ``part`` words are all in the bit table ``common``."""
-    schema = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int64(), "n": pa.int64()}
+    schema = {"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if common is None else np.unpackbits(common.view(np.uint8), bitorder="little").view(bool)
@@ -150,7 +149,7 @@ def _count(sizes: range, part: int, common: np.ndarray | None) -> Callable:
                     words.text[at].tolist(), words.starts[at].tolist(), words.ends[at + size - 1].tolist(),
                     total.tolist(), strict=True,
                 )
-                yield _batch(schema, [(langs[text], data[a:b], size, n) for text, a, b, n in spans])
+                yield _batch(schema, [(langs[text], data[a:b], n) for text, a, b, n in spans])
 
     return count
 
@@ -189,8 +188,9 @@ def _frequent_runs(chunks: DataFrame, least: int) -> DataFrame:
     """Every run of up to ``MOST_WORDS`` words that occurs ``least`` times or more in a language."""
     found, common = None, None
     for part, sizes in ((0, range(1, 2)), (1, range(2, 3)), (2, range(3, MOST_WORDS + 1))):
-        counted = chunks.mapInArrow(_count(sizes, part, common), "lang string, phrase string, words long, n long")
-        totals = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        counted = chunks.mapInArrow(_count(sizes, part, common), "lang string, phrase string, n long")
+        totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        totals = totals.withColumn("words", F.size(F.split("phrase", " ")))
         totals = stored(totals, "frequent-runs")
         found = totals if found is None else found.unionByName(totals)
         if sizes[-1] < MOST_WORDS:
@@ -198,8 +198,9 @@ def _frequent_runs(chunks: DataFrame, least: int) -> DataFrame:
     return found
 
 
-def _first(words: Column | int) -> Column:
-    return F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.lit(words) if isinstance(words, int) else words)
+def _first(words: Column) -> Column:
+    """The first words of a phrase; the last ones if the number is negative."""
+    return F.call_function("substring_index", F.col("phrase"), F.lit(" "), words)
 
 
 def mine_phrases(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) -> DataFrame:
@@ -220,14 +221,14 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) ->
     phrases = runs.where("words > 1").withColumnRenamed("n", "a")
     # Any longer phrase with the same count also makes one with a single word more.
     longer = phrases.where("words > 2")
-    inner = [_first((F.col("words") - 1).cast("int")), _first((1 - F.col("words")).cast("int"))]
+    inner = [_first(F.col("words") - 1), _first(1 - F.col("words"))]
     covered = longer.select("lang", F.explode(F.array(*inner)).alias("phrase"), "a").distinct()
     cuts = phrases.join(covered, ["lang", "phrase", "a"], "left_anti").select(
-        "lang", "phrase", "words", "a", F.explode(F.sequence(F.lit(1), F.col("words").cast("int") - 1)).alias("k")
+        "lang", "phrase", "words", "a", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")
     )
-    cuts = cuts.withColumn("left", _first(F.col("k"))).withColumn("right", _first((F.col("k") - F.col("words")).cast("int")))
+    cuts = cuts.withColumn("left", _first(F.col("k"))).withColumn("right", _first(F.col("k") - F.col("words")))
     for side, name in (("left", "l"), ("right", "r")):
-        cuts = join_small(cuts, runs.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
+        cuts = cuts.join(runs.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
     whole = "cast({} as decimal(38, 0))"
     scored = cuts.join(words, "lang").withColumn(
         "score",
