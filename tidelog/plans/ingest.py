@@ -12,17 +12,26 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions import KEY, OFFSET, PARTITION
+from tidelog.functions import KEY, OFFSET, PARTITION, TABLE_NAME
 from tidelog.session import new_work_dir
 from tidelog.sources.catalog import MAX_FILE_AGE, LakeTable
 from tidelog.sources.store import FEED_SCHEMA, Store
 from tidelog.streaming.buffer import start_buffered_writer
+from tidelog.streaming.fanout import start_writers
 from tidelog.streaming.sink import start_writer
-from tidelog.table.writer import ARRIVAL_ORDER, WriterConfig, fresh_table, load_writer
+from tidelog.table.writer import ARRIVAL_ORDER, WriterConfig, fresh_table, load_writer, valid_writers
+
+
+FEED_PAYLOAD = ["event_time", "source", "kind", "amount", "attrs", "tags", "origin"]
 
 
 def feed_stream(spark: SparkSession, path: str, writer_id: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A writer's feed rows as a stream: every file landing under ``path``, this writer's rows."""
+    return every_feed(spark, path, max_files_per_trigger).where(F.col("writer_id") == F.lit(writer_id))
+
+
+def every_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """All writers' rows as a stream: every file landing under ``path``."""
     reader = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("recursiveFileLookup", "true")
@@ -30,7 +39,7 @@ def feed_stream(spark: SparkSession, path: str, writer_id: str, max_files_per_tr
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path).where(F.col("writer_id") == F.lit(writer_id))
+    return reader.parquet(path)
 
 
 def run_writer(
@@ -62,6 +71,32 @@ def table_rows(spark: SparkSession, table: LakeTable) -> DataFrame:
     return table.read(spark).select(PARTITION, OFFSET, KEY, *table.spec.columns)
 
 
+def run_all_writers(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Run every writer over its feed in one job and return all tables' rows.
+
+    Writers that fail their checks write nothing and stop no other. Rows with a null key are set aside.
+    Called again with the same ``state_dir``, the job writes only rows that landed since.
+    ``streaming.fanout.read_counts`` tells what became of each writer's rows.
+    """
+    store = Store(folder)
+    state_dir = state_dir or new_work_dir(spark, "all-writers")
+    writers = valid_writers(spark, store)
+    tables = {
+        name: fresh_table(spark, store, name, f"{state_dir}/tables/{name}")
+        for name in sorted({w.target_table for w in writers})
+    }
+    start_writers(every_feed(spark, store.path("ingest_feed")), writers, tables, state_dir).awaitTermination()
+    payload = FEED_PAYLOAD
+    filled = None
+    for table in tables.values():
+        rows = table.read(spark)
+        types = spark.createDataFrame([], FEED_SCHEMA).schema
+        missing = [F.lit(None).cast(types[c].dataType).alias(c) for c in payload if c not in rows.columns]
+        rows = rows.select("*", *missing).select(TABLE_NAME, PARTITION, OFFSET, KEY, *payload)
+        filled = rows if filled is None else filled.unionByName(rows)
+    return filled
+
+
 def feed_to_lake_ingest(spark: SparkSession, folder: str, writer_id: str = "w_meter_main") -> DataFrame:
     """Run a writer end to end: check it, stream its feed, quarantine null keys, append.
 

@@ -21,6 +21,12 @@ FEED_SCHEMA = (
     "tags array<string>, origin struct<host:string,zone:string>"
 )
 
+LOG_SCHEMA = (
+    "table_name string, log_partition int, log_offset bigint, log_key string, write_ts timestamp_ntz, "
+    "event_time timestamp_ntz, source string, kind string, amount double, attrs string, "
+    "tags array<string>, origin struct<host:string,zone:string>"
+)
+
 
 @dataclass(frozen=True)
 class Store:

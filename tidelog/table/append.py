@@ -306,7 +306,7 @@ def _commit(log: TableLog, staging: str, seq: int, last: dict, total: int, write
     if not log.holds_lock():
         log.fs.delete(staging)
         raise AppendError(f"the writer lock of {log.root} was taken over during this append")
-    target = f"{log.root}/data/{batch_dir_name(new_seq, writer_id, batch_id)}"
+    target = f"{log.data_folder()}/{batch_dir_name(new_seq, writer_id, batch_id)}"
     if not log.fs.rename(staging, target):
         raise AppendError(f"could not commit {staging} as {target}")
     return AppendResult(True, total, new_seq, last, target)

@@ -37,6 +37,16 @@ class WriterConfig:
     interval_ms: int = DEFAULT_FLUSH_INTERVAL_MS
 
 
+def valid_writers(spark: SparkSession, store: Store) -> list[WriterConfig]:
+    """Settings of all writers that pass their checks, with defaults filled in."""
+    jobs = store.read(spark, "sink_jobs")
+    checked = check_writers(jobs, store.catalog(spark)).where("valid")
+    return [
+        WriterConfig(r.writer_id, r.target_table, tuple(r.insert_columns), int(r.eff_count), int(r.eff_interval_ms))
+        for r in checked.join(jobs, "writer_id").orderBy("writer_id").collect()
+    ]
+
+
 def load_writer(spark: SparkSession, store: Store, writer_id: str) -> WriterConfig:
     """Read and check one writer's settings; raises WriterConfigError if it is invalid."""
     jobs = store.read(spark, "sink_jobs").where(F.col("writer_id") == F.lit(writer_id))
