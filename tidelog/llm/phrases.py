@@ -181,7 +181,7 @@ def _dictionary(docs: DataFrame) -> DataFrame:
     """All different chunks (``lang``, ``chunk``, ``own``: words that belong to it) and how often each occurs (``n``)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(_cut, "lang string, chunk string, own long, n long")
-    return stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")), "phrase-chunks")
+    return stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")), "phrase-chunks", "zstd")
 
 
 def _frequent_runs(chunks: DataFrame, least: int) -> DataFrame:
