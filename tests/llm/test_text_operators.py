@@ -144,6 +144,27 @@ def test_repeated_passages_do_not_depend_on_lines(documents):
     }
 
 
+def test_edited_passages_inside_long_lines_are_found(documents):
+    rng = random.Random(28)
+    texts, at = [], []
+    for k in range(100):
+        passage = sentence(rng, 50 + k % 30).split()
+        changed = list(passage)
+        changed[rng.randrange(len(passage))] = "edited"
+        for words in (passage, changed):
+            before = sentence(rng, rng.randint(20, 90))
+            at.append((len(before.split()), len(words)))
+            texts.append(f"{before} {' '.join(words)} {sentence(rng, 40)}")
+    docs = documents(texts)
+    found = {}
+    for row in passages.repeated_passages(docs).where("removed AND first_word IS NOT NULL").collect():
+        start, length = at[row.doc_id]
+        assert row.keeper_doc == row.doc_id - 1 and start <= row.first_word and row.first_word + row.n_words <= start + length
+        found[row.doc_id] = found.get(row.doc_id, 0) + row.n_words
+    assert sorted(found) == list(range(1, 200, 2))
+    assert sum(found.values()) >= 0.75 * sum(length for _, length in at[1::2])
+
+
 def test_edited_test_items_are_found(spark, documents):
     rng = random.Random(9)
     item = sentence(rng, 40).split()

@@ -29,11 +29,13 @@ from tidelog.operators.joins import join_small
 
 SHORTEST = 20
 RECALL = 0.995
-# Of so many runs in a row, the one with the smallest hash is sampled: first to find the documents
-# that share a passage, then to find the passages in them.
-WIDE_STEP = 31
+# Passages inside lines are found by equal runs of so many words. Of STEP runs in a row, the one with
+# the smallest hash is sampled, so equal passages of RUN + STEP - 1 words share a sampled run. A passage
+# with one word changed in every 45, which is a similarity of 0.8, still has such a part unchanged.
+RUN = 16
 STEP = 9
 AROUND = STEP - 1  # words before and after a sampled run that are compared one by one
+FILTER_BITS = 1 << 26
 _WORD = re.compile(measures.WORD)
 
 
@@ -117,49 +119,44 @@ def sampled(runs: np.ndarray, whole: np.ndarray, step: int) -> np.ndarray:
     return np.flatnonzero(whole & (runs == highest))
 
 
-def coarse_runs(width: int) -> Callable:
-    """Few sampled runs of each text."""
+def counted_runs(width: int) -> Callable:
+    """Sampled runs of the texts and how often each occurs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 1_000_000):
+        for batch in pieces(batches, "text"):
             words, counts = text_words(batch.column("text").to_pylist())
             runs = windows(words, width)
-            if not len(runs):
-                continue
             owner = np.repeat(np.arange(len(counts)), counts)
-            at = sampled(runs, owner[: len(runs)] == owner[width - 1 :], WIDE_STEP)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner[at])), pa.array(at - (np.cumsum(counts) - counts)[owner[at]]),
-                 pa.array(runs[at].view(np.int64))],
-                names=["doc_id", "place", "run"],
-            )
+            at = sampled(runs, owner[: len(runs)] == owner[width - 1 :], STEP) if len(runs) else []
+            found, n = np.unique(runs[at], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["run", "n"])
 
     return run
 
 
-def sharing_documents(docs: DataFrame, width: int) -> DataFrame:
-    """The documents that have a coarsely sampled run in common with another place."""
-    runs = stored(
-        docs.select("doc_id", "text").mapInArrow(coarse_runs(width), "doc_id long, place long, run long"), "coarse-runs"
-    )
-    number = F.coalesce("doc_id", F.lit(-(2**63)))
-    shared = stored(
-        runs.groupBy("run").agg(
-            F.min(number).alias("low"), F.max(number).alias("high"), F.min("place").alias("first"), F.max("place").alias("last")
-        ).where("low <> high or first <> last").select("run"),
-        "coarse-shared-runs",
-    )
-    sharing = stored(runs.join(shared, "run").select("doc_id").distinct(), "sharing-documents")
-    return join_small(docs.select("doc_id", "text"), sharing, ["doc_id"], null_safe=True)
+def shared_runs(docs: DataFrame, width: int) -> np.ndarray:
+    """A bit table of the runs that occur more than once; its size does not depend on their number.
+
+    A few other runs have their bit set too. They are sorted out later.
+    """
+    counted = docs.select("text").mapInArrow(counted_runs(width), "run long, n long")
+    often = counted.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1")
+    place = often.select(F.pmod("run", F.lit(FILTER_BITS)).alias("place"))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    cells = place.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+    return table
 
 
-def sampled_runs(width: int) -> Callable:
-    """Sampled runs of each text with a byte for each of the words around them, nearest lowest.
+def sampled_runs(width: int, shared: np.ndarray) -> Callable:
+    """Sampled runs of each text that are in the bit table, with a byte for each of the words around them, nearest lowest.
 
     A byte is 0 where the text has no more words, and only there.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(shared.view(np.uint8), bitorder="little").view(bool)
         for batch in pieces(batches, "text", 1_000_000):
             words, counts = text_words(batch.column("text").to_pylist())
             runs = windows(words, width)
@@ -167,6 +164,7 @@ def sampled_runs(width: int) -> Callable:
                 continue
             owner = np.repeat(np.arange(len(counts)), counts)
             at = sampled(runs, owner[: len(runs)] == owner[width - 1 :], STEP)
+            at = at[bits[runs[at] % np.uint64(len(bits))]]
             marks = words % np.uint64(255) + np.uint64(1)
             before, after = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
             for k in range(AROUND):
@@ -195,18 +193,19 @@ def _same_words(one: Column, other: Column) -> Column:
     return total
 
 
-def repeated_runs(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+def repeated_runs(docs: DataFrame, shortest: int = SHORTEST, width: int = RUN) -> DataFrame:
     """Passages that occur word for word in another place, regardless of lines and case.
 
-    Passages of ``shortest + WIDE_STEP - 1`` words or more are always found, shorter ones down to
-    ``shortest`` words only by chance. ``first_word`` (from 0) and ``n_words`` say where the
+    Passages of ``width + STEP - 1`` words or more are always found, shorter ones down to ``width``
+    words only by chance. An edited passage is found by its unchanged parts. ``first_word`` (from 0) and ``n_words`` say where the
     passage is; ``keeper_doc`` and ``keeper_word`` where its first words come first. ``repeats``
-    is the number of copies of its most frequent part. ``removed`` is false for the passages that
+    is the number of copies of its most frequent part. Of words that repeat within a text at once, the
+    first ``shortest`` stay. ``removed`` is false for the passages that
     come first. A copy that overlaps its own first place is part of it.
     """
     runs = stored(
-        sharing_documents(docs, shortest).mapInArrow(
-            sampled_runs(shortest), "doc_id long, place long, run long, before long, after long"
+        docs.select("doc_id", "text").mapInArrow(
+            sampled_runs(width, shared_runs(docs, width)), "doc_id long, place long, run long, before long, after long"
         ),
         "sampled-runs",
     )
@@ -224,7 +223,7 @@ def repeated_runs(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     start = F.when(removed, F.greatest(F.col("place") - before, kept_end)).otherwise(F.col("place"))
     spans = runs.join(shared, "run").select(
         "doc_id", "repeats", removed.alias("removed"), start.alias("start"),
-        (F.col("place") + shortest + F.when(removed, after).otherwise(0)).alias("end"),
+        (F.col("place") + width + F.when(removed, after).otherwise(0)).alias("end"),
         F.col("keeper.doc_id").alias("keeper_doc"),
         (F.col("keeper.place") - F.col("place") + start).alias("keeper_word"),
     )
