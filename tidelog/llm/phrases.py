@@ -6,10 +6,10 @@ text shrinks to one dictionary entry with a frequency. Runs of words are then co
 dictionary, each weighted by its chunk's frequency. A run belongs to the chunk that owns its first
 word, so no run is counted twice.
 
-A run cannot be more frequent than its parts. Runs are therefore counted in three steps, each of
-which leaves out runs with a part that was too rare before. The parts are looked up in a bit table
-of fixed size, which may let a rare run pass, to be counted like the others, but never stops a
-frequent one.
+Few runs are frequent, so runs are first counted by their hashes. A run cannot be more frequent than
+its parts; this is done in three steps, each of which leaves out runs with a part that was too rare
+before. Frequent hashes are kept as bit tables of fixed size, which may let a rare run pass but never
+stop a frequent one. At last the runs in the tables are counted by their words, which is exact.
 """
 
 from __future__ import annotations
@@ -118,31 +118,59 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(schema, [(*key, n) for key, n in found.items()])
 
 
-def _count(sizes: range, part: int, common: np.ndarray | None) -> Callable:
-    """Count runs of the given sizes whose parts of ``part`` words are all in the bit table ``common``."""
+# Runs are counted in these steps: by how many words, and the size of the parts looked up before.
+_STEPS = ((range(1, 2), None), (range(2, 3), 1), (range(3, MOST_WORDS + 1), 2))
+
+
+def _known(table: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set in the table."""
+    place = runs % np.uint64(FILTER_BITS)
+    return (table.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _inside(words: _Words, own: np.ndarray, size: int) -> np.ndarray:
+    """Which runs of ``size`` words lie in one piece and start with a word that their chunk owns."""
+    n = max(0, len(words.text) - size + 1)
+    return (words.place() < own[words.text])[:n] & (words.piece[:n] == words.piece[len(words.text) - n :])
+
+
+def _count_hashes(sizes: range, part: int | None, tables: dict[int, np.ndarray]) -> Callable:
+    """Count the hashes of runs whose parts of ``part`` words are all in their bit table."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "chunk"):
+            seeds = _seeds(batch.column("lang").to_pylist())
+            words = _Words.read(_bytes_of(batch.column("chunk")))
+            own, weight = batch.column("own").to_numpy(), batch.column("n").to_numpy()
+            usual = _known(tables[part], words.runs(part, seeds)) if part else None
+            for size in sizes:
+                valid = _inside(words, own, size)
+                for k in range(size - part + 1 if part else 0):
+                    valid &= usual[k : k + len(valid)]
+                at = np.flatnonzero(valid)
+                runs, which = np.unique(words.runs(size, seeds)[at], return_inverse=True)
+                total = np.bincount(which, weight[words.text[at]], len(runs)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(total)], names=["run", "n"])
+
+    return count
+
+
+def _count_words(tables: dict[int, np.ndarray]) -> Callable:
+    """Count the runs that are in the bit table for their size."""
     schema = {"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if common is None else np.unpackbits(common.view(np.uint8), bitorder="little").view(bool)
         for batch in pieces(batches, "chunk"):
             langs = batch.column("lang").to_pylist()
             seeds = _seeds(langs)
-            weight = batch.column("n").to_numpy()
             words = _Words.read(_bytes_of(batch.column("chunk")))
-            owned = words.place() < batch.column("own").to_numpy()[words.text]
-            if bits is not None:
-                usual = bits[words.runs(part, seeds) % np.uint64(len(bits))]
+            own, weight = batch.column("own").to_numpy(), batch.column("n").to_numpy()
             data = words.data.tobytes()
-            for size in sizes:
-                n = len(words.text) - size + 1
-                if n <= 0:
-                    continue
-                valid = owned[:n] & (words.piece[:n] == words.piece[size - 1 :])
-                if bits is not None:
-                    for k in range(size - part + 1):
-                        valid &= usual[k : k + n]
-                at = np.flatnonzero(valid)
-                _, example, which = np.unique(words.runs(size, seeds)[at], return_index=True, return_inverse=True)
+            for size in range(1, MOST_WORDS + 1):
+                valid = _inside(words, own, size)
+                runs = words.runs(size, seeds)
+                at = np.flatnonzero(valid & _known(tables[size], runs))
+                _, example, which = np.unique(runs[at], return_index=True, return_inverse=True)
                 total = np.bincount(which, weight[words.text[at]], len(example)).astype(np.int64)
                 at = at[example]
                 spans = zip(
@@ -154,24 +182,11 @@ def _count(sizes: range, part: int, common: np.ndarray | None) -> Callable:
     return count
 
 
-def _mark(size: int) -> Callable:
-    """Bits of the runs of ``size`` words, as (cell of 64 bits, bits)."""
-
-    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = _Words.read(_bytes_of(batch.column("phrase")))
-            runs = words.runs(size, _seeds(batch.column("lang").to_pylist()))[words.place()[: len(words.text) - size + 1] == 0]
-            place = (runs % np.uint64(FILTER_BITS)).astype(np.int64)
-            bits = np.left_shift(np.uint64(1), (place & 63).astype(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(place >> 6), pa.array(bits)], names=["cell", "bits"])
-
-    return mark
-
-
-def _bit_table(phrases: DataFrame, size: int) -> np.ndarray:
-    """The bit table of all phrases of ``size`` words; its size does not depend on their number."""
-    marked = phrases.where(F.col("words") == size).select("lang", "phrase").mapInArrow(_mark(size), "cell long, bits long")
-    cells = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+def _bit_table(runs: DataFrame) -> np.ndarray:
+    """One bit for each hash in ``run``; the table's size does not depend on their number."""
+    place = runs.select(F.pmod("run", F.lit(FILTER_BITS)).alias("place"))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    cells = place.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
     return table
@@ -186,16 +201,15 @@ def _dictionary(docs: DataFrame) -> DataFrame:
 
 def _frequent_runs(chunks: DataFrame, least: int) -> DataFrame:
     """Every run of up to ``MOST_WORDS`` words that occurs ``least`` times or more in a language."""
-    found, common = None, None
-    for part, sizes in ((0, range(1, 2)), (1, range(2, 3)), (2, range(3, MOST_WORDS + 1))):
-        counted = chunks.mapInArrow(_count(sizes, part, common), "lang string, phrase string, n long")
-        totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        totals = totals.withColumn("words", F.size(F.split("phrase", " ")))
-        totals = stored(totals, "frequent-runs")
-        found = totals if found is None else found.unionByName(totals)
-        if sizes[-1] < MOST_WORDS:
-            common = _bit_table(totals, sizes[-1])
-    return found
+    tables: dict[int, np.ndarray] = {}
+    for sizes, part in _STEPS:
+        needed = {part: tables[part]} if part else {}
+        hashes = chunks.mapInArrow(_count_hashes(sizes, part, needed), "run long, n long")
+        table = _bit_table(hashes.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        tables |= {size: table for size in sizes}
+    counted = chunks.mapInArrow(_count_words(tables), "lang string, phrase string, n long")
+    totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return stored(totals.withColumn("words", F.size(F.split("phrase", " "))), "frequent-runs")
 
 
 def _first(words: Column) -> Column:
