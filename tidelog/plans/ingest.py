@@ -196,13 +196,17 @@ def live_flush_wall_clock(
         report_dir=f"{work}/flushes",
         trigger_ms=trigger_ms,
     )
-    deadline = time.monotonic() + 5 * cfg.interval_ms / 1000 + 120
+    patience = 5 * cfg.interval_ms / 1000 + 120
+    written, deadline = -1, 0.0
     try:
-        while table.read(spark, columns=[]).count() < expected:
+        while (now_written := table.read(spark, columns=[]).count()) < expected:
             if query.exception() is not None:
                 raise query.exception()
+            # However long the feed takes, only a writer that has nothing to do is given up.
+            if now_written > written or query.status["isTriggerActive"]:
+                written, deadline = now_written, time.monotonic() + patience
             if time.monotonic() > deadline:
-                raise TimeoutError(f"live writer {writer_id} did not flush all rows in time")
+                raise TimeoutError(f"live writer {writer_id} stopped flushing with rows left")
             time.sleep(trigger_ms / 1000)
     finally:
         query.stop()
