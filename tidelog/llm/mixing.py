@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm import measures
+from tidelog.llm.selection import ROW_COPY, ROW_ID, with_row_copies
 from tidelog.llm.storage import stored
 from tidelog.operators.joins import join_small
 
 PERMUTATION_ROUNDS = 20
+# Documents that one task orders, and slots that one task makes, at most on average.
+PART_ROWS, TASK_SLOTS = 4_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -80,29 +83,24 @@ def source_targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     )
 
 
-def record_copy(text_hash: Column | str = "text_hash") -> Column:
-    """Tells rows with the same doc_id apart; equal rows may trade numbers."""
-    return F.row_number().over(Window.partitionBy("doc_id").orderBy(text_hash, "source"))
-
-
 def pack(sizes: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
     """The piece of every document in every block that it touches.
 
     Documents of a source are ordered by hash. Running sums are taken within parts of a source
     and then over its parts, so a source that holds most rows is spread over many tasks.
     """
-    parts = max(1, sizes.count() // 20_000)
+    parts = max(1, sizes.count() // PART_ROWS)
     spread = join_small(
         sizes.where("size > 0"), sources.select("source", "source_no"), ["source"], null_safe=True
-    ).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(parts)))
-    spread = spread.select("doc_id", "copy", "size", "source_no", "part")
+    ).withColumn("part", F.pmod(F.xxhash64(ROW_ID, F.lit(settings.seed)), F.lit(parts)))
+    spread = spread.select(ROW_ID, ROW_COPY, "size", "source_no", "part")
     starts = (
         spread.groupBy("source_no", "part").agg(F.sum("size").alias("part_size"))
         .withColumn("part_start", F.coalesce(
             F.sum("part_size").over(_before(Window.partitionBy("source_no").orderBy("part"))), F.lit(0)))
         .drop("part_size")
     )
-    inside = _before(Window.partitionBy("source_no", "part").orderBy("doc_id", "copy"))
+    inside = _before(Window.partitionBy("source_no", "part").orderBy(ROW_ID, ROW_COPY))
     placed = spread.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         starts, ["source_no", "part"]
     )
@@ -113,7 +111,7 @@ def pack(sizes: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFra
         .withColumn("block", F.explode(F.sequence(
             F.floor(F.col("start") / length), F.floor((F.col("end") - 1) / length))))
         .select(
-            "source_no", "block", "doc_id", "copy",
+            "source_no", "block", ROW_ID, ROW_COPY,
             (F.greatest("start", F.col("block") * length) - F.col("start")).alias("first_word"),
             (F.least("end", (F.col("block") + 1) * length) - F.greatest("start", F.col("block") * length))
             .alias("words"),
@@ -141,7 +139,8 @@ def draw_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
     Each shard's source counts are a multinomial draw. Summed over all shards a source may come
     out a little over or under its number of slots; the surplus slots then go to the sources
-    that lack some, so every source fills exactly its number.
+    that lack some, so every source fills exactly its number. Slots are made shard by shard, in
+    tasks of bounded size, however many of them one source has.
     """
     spark = sources.sparkSession
     total = sources.agg(F.sum("slots")).first()[0] or 0
@@ -175,6 +174,7 @@ def draw_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     numbered = (
         counts.withColumn("first", F.coalesce(
             F.sum("drawn").over(_before(Window.partitionBy("source_no").orderBy("output_shard"))), F.lit(0)))
+        .repartition(-(-total // TASK_SLOTS) or 1, "source_no", "output_shard")
         .withColumn("draw", F.explode(F.expr("sequence(first, first + drawn - 1)")))
         .join(balance, "source_no")
     )
@@ -202,28 +202,27 @@ def mix_blocks(sizes: DataFrame, settings: MixSettings) -> tuple[DataFrame, Data
     return sources, pieces
 
 
-def document_words(docs: DataFrame) -> DataFrame:
-    hashed = docs.select(
-        "doc_id", "source", measures.word_count(F.col("text")).alias("size"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    return stored(hashed.select("doc_id", "source", "size", record_copy().alias("copy")), "mix-sizes")
+def document_words(rows: DataFrame) -> DataFrame:
+    """The number of words of every row that ``with_row_copies`` tells apart."""
+    counted = rows.select("doc_id", ROW_ID, ROW_COPY, "source", measures.word_count(F.col("text")).alias("size"))
+    return stored(counted, "mix-sizes")
 
 
 def mix_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
     Texts without words (null or empty) are never taken; null is a source of its own; repeated
-    rows count as documents of their own; an empty table gives no rows. Reruns agree.
+    rows and rows without id count as documents of their own; an empty table gives no rows.
+    Reruns agree.
     """
-    sizes = document_words(docs)
+    sizes = document_words(with_row_copies(docs))
     sources, pieces = mix_blocks(sizes, settings)
-    taken = pieces.groupBy("doc_id", "copy").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy(ROW_ID, ROW_COPY).agg(F.sum("words").alias("taken"))
     per_source = sources.select("source", "source_size", "target")
     return (
         join_small(sizes, per_source, ["source"], null_safe=True)
-        .select("doc_id", "copy", "size", "source_size", "target")
-        .join(taken, ["doc_id", "copy"], "left")
+        .select("doc_id", ROW_ID, ROW_COPY, "size", "source_size", "target")
+        .join(taken, [ROW_ID, ROW_COPY], "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 
@@ -232,21 +231,22 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> Dat
     """The mix as documents: a row for each pass that takes a document, with the words taken.
 
     A document taken whole keeps its text; one taken in part keeps the taken words and the
-    blanks after them. ``n_chars`` follows the text; other columns are kept.
+    blanks after them. ``n_chars`` follows the text; other columns are kept, whatever their names.
+    Nulls, repeated rows and empty tables are treated as in ``mix_plan``.
     """
-    _, pieces = mix_blocks(document_words(docs), settings)
-    spans = pieces.groupBy("doc_id", "copy", "pass").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("mix_spans"),
-        F.sum("words").alias("mix_words"),
-    )
+    rows = with_row_copies(docs)
+    _, pieces = mix_blocks(document_words(rows), settings)
+    spans = pieces.groupBy(ROW_ID, ROW_COPY, "pass").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_mix_spans"),
+        F.sum("words").alias("_mix_words"),
+    ).drop("pass")
     bits = F.regexp_extract_all("text", F.lit(measures.WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
 
     def cut(bits: Column) -> Column:
-        parts = F.transform("mix_spans", lambda s: F.slice(
+        parts = F.transform("_mix_spans", lambda s: F.slice(
             bits, s["first_word"].cast("int") + 1, s["words"].cast("int")))
-        return F.when(F.size(bits) == F.col("mix_words"), F.col("text")).otherwise(
+        return F.when(F.size(bits) == F.col("_mix_words"), F.col("text")).otherwise(
             F.array_join(F.flatten(parts), ""))
 
-    told_apart = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("copy", record_copy())
-    mixed = told_apart.join(spans, ["doc_id", "copy"]).withColumn("text", measures.bind(bits, cut))
+    mixed = rows.join(spans, [ROW_ID, ROW_COPY]).withColumn("text", measures.bind(bits, cut))
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from tidelog.llm.storage import stored
 from tidelog.session import new_work_dir
 
 VIRTUAL_SLOTS = 4096
+# Moving data costs more than shards that differ by this share of their size.
+TOLERANCE = 0.001
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,17 @@ class SlotMap:
         Shards above the mean give up slots that fit their excess; those go, largest first,
         to the lightest shards. Moves and swaps between the heaviest and the lightest shard
         follow while they narrow the gap. Only if a gap of over 1 % of a shard remains, as a few
-        very large slots can cause, are all slots dealt out afresh.
+        very large slots can cause, are all slots dealt out afresh. Where every shard is within
+        ``TOLERANCE`` of the mean already, no slot moves and the version stays.
         """
         shards = shards or self.shards
         mean = sum(sizes) / shards
+        if shards == self.shards:
+            now = [0] * shards
+            for slot, owner in enumerate(self.owners):
+                now[owner] += sizes[slot]
+            if all(abs(total - mean) <= TOLERANCE * mean for total in now):
+                return self
         held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
         loose = []
         for slot, owner in enumerate(self.owners):
@@ -130,6 +139,24 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
     return SlotMap(version, rows[0]["shards"], tuple(row["shard"] for row in rows))
 
 
+def edited_map(spark: SparkSession, folder: str, sizes: list[int], shards: int) -> SlotMap:
+    """The latest map in ``folder``, or an even one if it has none, rebalanced for ``sizes``.
+
+    A map that changes is saved as a new version. A version whose writing was cut short is passed over.
+    """
+    fs = HadoopFS(spark)
+    names = [name for name in fs.list_names(folder) if name.startswith("version=")]
+    whole = [int(name.split("=")[1]) for name in names if any(
+        part.endswith(".parquet") for part in fs.list_names(f"{folder}/{name}"))]
+    latest = load_map(spark, folder, max(whole)) if whole else SlotMap.even(shards)
+    current = latest.rebalanced(sizes, shards)
+    if current is not latest or not whole:
+        used = [int(name.split("=")[1]) for name in names]
+        current = replace(current, version=max([current.version, *[v + 1 for v in used]]))
+        save_map(spark, current, folder)
+    return current
+
+
 def virtual_slot(keys: list[str], slots: int = VIRTUAL_SLOTS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
@@ -160,7 +187,7 @@ def place_records(
     a shard's slots follow each other, and a slot numbers its own records, so no task holds a
     whole shard. Null texts take one byte; repeated rows take one place each; an empty table
     gives no rows. The map is kept in ``map_folder`` (by default, a new folder); one that is there
-    already is edited, and becomes its next version.
+    already is edited, and becomes its next version if slots move.
     """
     spark = docs.sparkSession
     folder = map_folder or new_work_dir(spark, "slot-map")
@@ -174,10 +201,7 @@ def place_records(
         "shard-records",
     )
     sizes, counts = slot_totals(records, "size")
-    if not HadoopFS(spark).list_names(folder):
-        save_map(spark, SlotMap.even(shards), folder)
-    current = load_map(spark, folder).rebalanced(sizes, shards)
-    save_map(spark, current, folder)
+    current = edited_map(spark, folder, sizes, shards)
     starts, filled = [], [0] * shards
     for slot, owner in enumerate(current.owners):
         starts.append(filled[owner])
@@ -192,13 +216,15 @@ def place_records(
     )
 
 
-def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None = None) -> DataFrame:
     """``docs`` with the columns ``shard`` and ``virtual_slot``; texts are not shuffled.
 
-    Columns of these names are replaced. Null and empty texts are placed like others.
+    Columns of these names are replaced. Null and empty texts are placed like others; an empty
+    table gives no rows. The map is kept in ``map_folder`` as by ``place_records``.
     """
+    spark = docs.sparkSession
     sized = docs.select(text_size().alias("size"), virtual_slot(["doc_id", "text"]).alias("virtual_slot"))
     sizes, _ = slot_totals(sized, "size")
-    owners = SlotMap.even(shards).rebalanced(sizes).owners
+    owners = edited_map(spark, map_folder or new_work_dir(spark, "slot-map"), sizes, shards).owners
     placed = docs.withColumn("virtual_slot", virtual_slot(["doc_id", "text"]))
     return placed.withColumn("shard", _constants(list(owners))[F.col("virtual_slot")].cast("int"))
