@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidelog.llm import mixing, sharding
+from tidelog.llm import decontamination, mixing, pitman_yor, sharding
 
 NAMES = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper".split()
 CLASHING = "copy long, pass string, text_hash long, mix_spans long, item long, rows long, n long"
@@ -69,6 +70,16 @@ def test_leaks_are_dropped_by_row_not_by_id(spark, folder):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], rows[3], rows[4]])
 
 
+def test_ids_that_are_null_stay_null(spark, folder):
+    rng = random.Random(16)
+    rows = [(None if i == 7 else 2**60 + i, sentence(rng, 60)) for i in range(20)]
+    scored = pitman_yor.score_texts(table(spark, rows), F.lit(True)).collect()
+    assert Counter(r.doc_id for r in scored) == Counter(i for i, _ in rows)
+    items = spark.createDataFrame([(None, rows[7][1]), (5, rows[3][1])], "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, rows), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(None, None), (2**60 + 3, 5)}
+
+
 def test_mix_takes_rows_without_an_id_of_their_own(spark):
     rng = random.Random(14)
     rows = [(None if i % 3 == 0 else i // 2, sentence(rng, 50 + i)) for i in range(40)]

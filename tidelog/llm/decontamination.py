@@ -33,7 +33,7 @@ MATCH, OTHER, GAP = 1.0, -0.5, -0.75
 class Items:
     """A block of test items: ids, word hashes of each, and the seeds with their places."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     words: list[np.ndarray]
     seeds: np.ndarray  # sorted
     item: np.ndarray  # whose seed it is
@@ -156,7 +156,7 @@ def leaks_of(items: Items, least: float, enough: float) -> Callable:
                     end = first[i] + int(columns[i]) - int(ends[text] - counts[text])
                     best[text, item] = max(best.get((text, item), (0.0, 0, 0)), (float(share[i]), int(end - back), int(end)))
             ids = batch.column("doc_id").to_pylist()
-            rows = [(ids[text], int(items.ids[item]), *what) for (text, item), what in sorted(best.items())]
+            rows = [(ids[text], items.ids[item], *what) for (text, item), what in sorted(best.items())]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -176,7 +176,8 @@ def find_leaks(
     ``enough`` matched words.
 
     Words are runs of letters, digits and non-ASCII characters; case does not count. ``first_word`` and ``end_word`` say where the best passage lies in the text. Items of
-    fewer than ``SEED_WORDS`` words, and null items, have no seed and are never found. Null and
+    fewer than ``SEED_WORDS`` words, and null texts of items, have no seed and are never found; an
+    item without id is found like others. Null and
     empty texts are clean. Repeated rows give repeated results; other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
@@ -195,7 +196,7 @@ def find_leaks(
         order = np.argsort(seeds, kind="stable")
         owner = np.repeat(np.arange(len(words)), [len(p) for p in places])
         queries = Items(
-            np.array([row["item_id"] for row in rows]), words, seeds[order], owner[order], np.concatenate(places)[order]
+            [row["item_id"] for row in rows], words, seeds[order], owner[order], np.concatenate(places)[order]
         )
         found = texts.mapInArrow(
             leaks_of(queries, least, enough), "doc_id long, item_id long, score double, first_word long, end_word long"

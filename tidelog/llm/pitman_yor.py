@@ -37,6 +37,8 @@ BUCKET_KEYS = 2_000_000
 TABLED = 32  # customers up to which table counts are drawn from exact distributions
 MASSES = np.exp2(np.arange(-40, 21) / 2.0)  # steps in which the weight of a new table is rounded
 
+# What a chunk notes of each text: that it is learned from, and that it has no id.
+LEARNED, NO_ID = np.uint8(1), np.uint8(2)
 CHUNK = "chunk long, ids binary, learned binary, lengths binary, words binary, tokens binary"
 REQUEST = "kind int, bucket long, chunk long, keys binary, amounts binary"
 ANSWER = "kind int, bucket long, chunk long, values binary, total double, distinct double, once double, twice double"
@@ -92,8 +94,10 @@ def chunks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text", 1_000_000):
         hashes, counts = text_words(batch.column("text").to_pylist())
         with_end = np.insert(hashes, np.cumsum(counts), END)
+        ids = batch.column("doc_id")
         learned = batch.column("learned").to_numpy(zero_copy_only=False).astype(np.uint8)
-        held.append((batch.column("doc_id").to_numpy(zero_copy_only=False), learned, with_end, counts + 1))
+        learned |= ids.is_null().to_numpy(zero_copy_only=False).astype(np.uint8) * NO_ID
+        held.append((ids.fill_null(0).to_numpy(zero_copy_only=False), learned, with_end, counts + 1))
         size += batch.column("text").nbytes
         if size >= CHUNK_BYTES:
             yield flush()
@@ -154,7 +158,7 @@ def count_requests(buckets: int) -> Callable:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row)
-            learned = np.repeat(unpacked(row["learned"], np.uint8), chunk.lengths)
+            learned = np.repeat(unpacked(row["learned"], np.uint8) & LEARNED, chunk.lengths)
             seen = np.bincount(chunk.tokens, learned, len(chunk.words)).astype(np.int64)
             yield _batch(_asked(0, row["chunk"], chunk.words, seen, buckets), REQUEST)
             together = np.bincount(chunk.at, learned, len(chunk.pairs)).astype(np.int64)
@@ -352,7 +356,7 @@ def document_scores(known: Figures, sums: list[tuple[float, float]]) -> Callable
             at = np.searchsorted(chunk.pairs, chunk.joined)
             frequency = (seating.count + 0.5) / (known.tokens + 0.5 * (known.distinct + 1))
             yield pa.RecordBatch.from_arrays([
-                pa.array(unpacked(row["ids"], np.int64)),
+                pa.array(unpacked(row["ids"], np.int64), mask=unpacked(row["learned"], np.uint8) & NO_ID > 0),
                 pa.array(chunk.lengths),
                 pa.array(np.add.reduceat((seating.count > 0)[chunk.tokens].astype(np.int64), starts)),
                 pa.array(np.add.reduceat(np.log10(frequency)[chunk.tokens], starts)),
