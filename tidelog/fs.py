@@ -1,8 +1,8 @@
 """Small file-system operations on any Hadoop path (local, HDFS, object stores).
 
 Table data is always read and written through Spark. These helpers only handle the few
-metadata files a table keeps beside its data: the table description, the per-append offset
-manifests, the commit rename and the writer lock.
+metadata files a table keeps beside its data: the table description, its log entries, the
+move of a commit's files and the writer lock.
 """
 
 from __future__ import annotations

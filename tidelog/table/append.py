@@ -11,13 +11,13 @@ Steps:
 2. Order the rows within each partition: range-partition and sort them (a large partition
    spreads over many tasks; see ``tidelog.operators.numbering``) and count them per task.
    The counts also reveal null keys, which stop the append before anything is written.
-3. Under the table's writer lock: read the last offset of every partition from the newest
-   manifest, add it to each row's number, write the rows to a staging folder with the
-   manifest (last offset per partition after this append).
-4. Rename the staging folder into ``data/``. Until then readers see nothing of it.
+3. Under the table's writer lock: read the last offset of every partition from the newest log
+   entry, add it to each row's number, and write the rows to a staging folder.
+4. Create the next log entry and move the staging folder into ``data/``. Until then readers see
+   nothing of it. If another writer took the entry first, number and write the rows again.
 
-The lock is held while the rows are written so that appends become visible in offset
-order: a reader never sees a later offset range before an earlier one.
+The lock spares writers such repeated work. Appends become visible in offset order: a reader never
+sees a later offset range before an earlier one.
 """
 from __future__ import annotations
 
@@ -48,6 +48,10 @@ class AppendError(ValueError):
     """An append was refused; nothing of it became visible."""
 
 
+class OvertakenError(RuntimeError):
+    """Another append committed first, so the rows need other offsets."""
+
+
 @dataclass(frozen=True)
 class AppendResult:
     written: bool
@@ -169,11 +173,8 @@ def _number_and_commit(tags, table: LakeTable, log: TableLog, writer_id: str, ba
     if (None,) in totals:
         raise AppendError("rows with a null key cannot be written")
     counts = {int(k[0]): int(v) for k, v in totals.items()}
-    with log.locked():
-        if log.is_committed(writer_id, batch_id):
-            seq, last = log.last_offsets()
-            return AppendResult(False, 0, seq, last)
-        seq, base = log.last_offsets()
+
+    def write(seq: int, base: dict[int, int]) -> AppendResult:
         if tags.per_task is not None:
             addressed = apply_numbers(tags, OFFSET, {(p,): o for p, o in base.items()})
         else:
@@ -185,6 +186,21 @@ def _number_and_commit(tags, table: LakeTable, log: TableLog, writer_id: str, ba
             addressed, table, log, seq, base, writer_id, batch_id, rows_per_file, counts=counts
         )
 
+    return _commit_once(log, writer_id, batch_id, write)
+
+
+def _commit_once(log: TableLog, writer_id: str, batch_id: int, write) -> AppendResult:
+    """Call ``write`` with the table's newest state until it commits, unless the batch already is."""
+    with log.locked():
+        while True:
+            seq, base = log.last_offsets()
+            if log.is_committed(writer_id, batch_id):
+                return AppendResult(False, 0, seq, base)
+            try:
+                return write(seq, base)
+            except OvertakenError:
+                continue
+
 
 def import_records(
     df: DataFrame,
@@ -203,15 +219,14 @@ def import_records(
     log = TableLog(spark, table)
     shaped = project_columns(df, table).withColumn(PARTITION, F.col(PARTITION).cast("int"))
     shaped = shaped.withColumn(OFFSET, F.col(OFFSET).cast("long"))
-    with log.locked():
-        if log.is_committed(writer_id, batch_id):
-            seq, last = log.last_offsets()
-            return AppendResult(False, 0, seq, last)
-        seq, base = log.last_offsets()
+
+    def write(seq: int, base: dict[int, int]) -> AppendResult:
         return _write_and_commit(
             shaped, table, log, seq, base, writer_id, batch_id, rows_per_file, dense=False
         )
 
+    return _commit_once(log, writer_id, batch_id, write)
+
 
 def _write_and_commit(
     addressed: DataFrame,
@@ -225,7 +240,7 @@ def _write_and_commit(
     dense: bool = True,
     counts: dict[int, int] | None = None,
 ) -> AppendResult:
-    """Write staged rows, check them, and commit them with one rename.
+    """Write staged rows, check them, and commit them.
 
     ``counts`` (rows per partition, known exactly from numbering) replaces reading the
     staged address columns back; without it the staged files are checked.
@@ -293,20 +308,8 @@ def _commit(log: TableLog, staging: str, seq: int, last: dict, total: int, write
         log.fs.delete(staging)
         return AppendResult(False, 0, seq, base)
     new_seq = seq + 1
-    log.fs.write_json(
-        f"{staging}/_offsets.json",
-        {
-            "seq": new_seq,
-            "writer": writer_id,
-            "batch": batch_id,
-            "rows": total,
-            "last_offsets": {str(p): o for p, o in sorted(last.items())},
-        },
-    )
-    if not log.holds_lock():
-        log.fs.delete(staging)
-        raise AppendError(f"the writer lock of {log.root} was taken over during this append")
     target = f"{log.data_folder()}/{batch_dir_name(new_seq, writer_id, batch_id)}"
-    if not log.fs.rename(staging, target):
-        raise AppendError(f"could not commit {staging} as {target}")
+    if not log.commit(new_seq, staging, target, last, total, (writer_id, batch_id)):
+        log.fs.delete(staging)
+        raise OvertakenError(f"another append to {log.root} committed first")
     return AppendResult(True, total, new_seq, last, target)

@@ -41,18 +41,16 @@ def clean_table(
             highest = records.groupBy(PARTITION).agg(F.max(OFFSET).alias("last")).collect()
             last |= {int(r[PARTITION]): int(r["last"]) for r in highest}
         kept = records.where(keep).select(PARTITION, OFFSET, KEY, WRITE_TS, *table.spec.columns)
-        files = max(1, -(-kept.select(PARTITION).count() // rows_per_file))
+        rows = kept.select(PARTITION).count()
+        files = max(1, -(-rows // rows_per_file))
         staging = f"{log.root}/_staging/{uuid.uuid4().hex}"
         number = generation(log.fs, log.root) + 1
         folder = f"{staging}/{batch_dir_name(seq + 1, 'clean-up', number)}"
         ordered = kept.repartitionByRange(files, PARTITION, OFFSET).sortWithinPartitions(PARTITION, OFFSET)
         ordered.write.parquet(folder)
-        log.fs.write_json(
-            f"{folder}/_offsets.json",
-            {"seq": seq + 1, "last_offsets": {str(p): o for p, o in sorted(last.items())}, "committed": log.committed()},
-        )
-        if not log.holds_lock() or not log.fs.rename(staging, data_folder(log.root, number)):
-            raise RuntimeError(f"could not put the cleaned records of {log.root} in place")
+        if not log.commit(seq + 1, staging, data_folder(log.root, number), last, rows):
+            log.fs.delete(staging)
+            raise RuntimeError(f"records were appended to {log.root} during the clean-up; run it again")
     return open_table(spark, log.root)
 
 
