@@ -74,6 +74,9 @@ class RangeTags:
     per_task: list | None
     totals: dict | None
     cached: bool = False
+    # The columns that hold a row's task and its place there.
+    task: str = _TASK
+    seq: str = _SEQ
 
     def release(self) -> None:
         """Drop the cached rows of a ``keep="cache"`` tagging once the caller is done."""

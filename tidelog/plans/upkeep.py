@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidelog.functions import OFFSET, PARTITION, TABLE_NAME, WRITE_TS
 from tidelog.operators.joins import join_small
 from tidelog.operators.positions import CONSUMER, consumer_partitions, resolve_starts, restore_positions
+from tidelog.operators.shares import equal_shares
 from tidelog.operators.summary import all_partitions
 from tidelog.operators.time_index import positions_at, time_index
 from tidelog.session import new_work_dir
@@ -124,3 +125,29 @@ def store_maintenance(
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_expired", "n_kept")],
         "first_offset", "last_offset", F.coalesce("lost_by", F.array().cast("array<string>")).alias("lost_by"),
     )
+
+
+BACKFILL_SHARES_SQL = """
+WITH numbered AS (
+  SELECT table_name, log_partition, log_offset,
+    row_number() OVER (PARTITION BY table_name ORDER BY log_partition, log_offset) - 1 AS k,
+    count(*) OVER (PARTITION BY table_name) AS c,
+    lag(log_offset, 1, -1) OVER (PARTITION BY table_name, log_partition ORDER BY log_offset) AS before
+  FROM lake_log WHERE table_name IN (SELECT table_name FROM lake_tables)
+)
+SELECT table_name, CAST(16 * k // c AS INTEGER) AS worker, log_partition,
+  min(before) AS start_offset, max(log_offset) AS end_offset, count(*) AS n_records
+FROM numbered GROUP BY ALL
+"""
+
+
+def backfill_shares(spark: SparkSession, folder: str, workers: int = 16) -> DataFrame:
+    """Cut every catalogued table into equal shares for workers that reprocess it in parallel.
+
+    Shares are ranges of offsets and differ by at most one record, however uneven partitions are.
+    ``tidelog.operators.shares.read_share`` reads one of them alone.
+    """
+    store = Store(folder)
+    records = store.records(spark).select(TABLE_NAME, PARTITION, OFFSET)
+    known = join_small(records, store.catalog(spark).select(TABLE_NAME), [TABLE_NAME])
+    return equal_shares(known, workers)
