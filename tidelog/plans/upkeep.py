@@ -15,6 +15,7 @@ from tidelog.session import new_work_dir
 from tidelog.sources.store import Store
 from tidelog.table.layout import create_table
 from tidelog.table.maintenance import clean_table
+from tidelog.table.snapshots import changes_between, record_days
 
 POSITIONS_AT_TIME_SQL = """
 WITH parts AS (
@@ -151,3 +152,31 @@ def backfill_shares(spark: SparkSession, folder: str, workers: int = 16) -> Data
     records = store.records(spark).select(TABLE_NAME, PARTITION, OFFSET)
     known = join_small(records, store.catalog(spark).select(TABLE_NAME), [TABLE_NAME])
     return equal_shares(known, workers)
+
+
+SNAPSHOT_CHANGES_SQL = """
+WITH held AS (
+  SELECT l.*, retention_days AS days,
+    write_ts < TIMESTAMP '2026-03-13' AND NOT coalesce(write_ts < TIMESTAMP '2026-03-13' - to_days(days), false) AS in_a,
+    write_ts < TIMESTAMP '2026-03-21' AND NOT coalesce(write_ts < TIMESTAMP '2026-03-21' - to_days(days), false) AS in_b
+  FROM lake_log l JOIN lake_tables t USING (table_name)
+)
+SELECT table_name, log_partition, log_offset, CASE WHEN in_a THEN 'removed' ELSE 'added' END AS change,
+  log_key, write_ts, event_time, source, kind, amount, attrs, tags, origin
+FROM held WHERE in_a <> in_b
+"""
+
+
+def snapshot_changes(
+    spark: SparkSession, folder: str, before: str = "2026-03-12", after: str = "2026-03-20", target: str | None = None
+) -> DataFrame:
+    """Keep a snapshot of the store for every day and show what changed between two of them.
+
+    ``target`` keeps the snapshots; called again with it, only days after the last one are added.
+    """
+    store = Store(folder)
+    target = target or new_work_dir(spark, "snapshots")
+    record_days(spark, target, store.records(spark), store.catalog(spark))
+    changes = changes_between(spark, target, before, after)
+    address = [TABLE_NAME, PARTITION, OFFSET]
+    return changes.select(*address, "change", *[c for c in changes.columns if c not in (*address, "change")])
