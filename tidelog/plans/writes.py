@@ -14,7 +14,7 @@ from tidelog.operators.numbering import number_within
 from tidelog.session import new_work_dir
 from tidelog.sources.catalog import TableSpec
 from tidelog.sources.store import Store
-from tidelog.table.append import AppendError, append, import_records, ranges_for
+from tidelog.table.append import AppendError, append, append_batches, import_records
 from tidelog.table.layout import create_table
 from tidelog.table.writer import (
     ARRIVAL_ORDER,
@@ -181,8 +181,8 @@ def idempotent_batch_replay(
     """Hand a writer its micro-batches, then two of them again: the replays write nothing.
 
     Accepted rows in arrival order are cut into micro-batches of ``batch_rows`` with ids
-    0, 1, 2, ...; every micro-batch is appended once, then batch 0 and the last batch are
-    handed over again under the same writer and ids.
+    0, 1, 2, ...; all of them wait and are appended together, each under its own id. Then batch 0
+    and the last batch are handed over again under the same writer and ids.
     """
     store = Store(folder)
     cfg = load_writer(spark, store, writer_id)
@@ -192,17 +192,18 @@ def idempotent_batch_replay(
     numbered = number_within(accepted, [], ARRIVAL_ORDER, "_arrival_no").withColumn(
         "_micro_batch", F.floor((F.col("_arrival_no") - 1) / F.lit(batch_rows)).cast("long")
     )
-    # Stage the numbered rows once, so each micro-batch reads only its own slice.
+    # Stage the numbered rows once, so a micro-batch holds the same rows each time it is handed over.
     numbered.write.parquet(f"{work}/staged")
     staged = spark.read.parquet(f"{work}/staged")
     n_accepted = staged.count()
     n_batches = -(-n_accepted // batch_rows)
     replays = [0, n_batches - 1] if n_batches else []
-    for b in list(range(n_batches)) + replays:
+    append_batches(as_records(staged), table, writer_id, "_micro_batch",
+                   order_by=ARRIVAL_ORDER, columns=list(cfg.insert_columns))
+    for b in replays:
         part = staged.where(F.col("_micro_batch") == F.lit(b))
         append(as_records(part), table, writer_id=writer_id, batch_id=b,
-               order_by=ARRIVAL_ORDER, columns=list(cfg.insert_columns),
-               num_ranges=ranges_for(batch_rows, spark))
+               order_by=ARRIVAL_ORDER, columns=list(cfg.insert_columns))
     n_written = table.read(spark, columns=[]).count()
     return spark.createDataFrame(
         [(writer_id, n_accepted, n_written)], "writer_id string, n_accepted bigint, n_written bigint"

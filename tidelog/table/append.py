@@ -18,24 +18,30 @@ Steps:
 
 The lock spares writers such repeated work. Appends become visible in offset order: a reader never
 sees a later offset range before an earlier one.
+
+A writer with many micro-batches waiting hands them over together (``append_batches``). They become one
+commit that records each of their ids, so the work follows the rows and not the number of micro-batches.
 """
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import KEY, OFFSET, PARTITION, WRITE_TS, key_partition
 from tidelog.operators.joins import join_small
 from tidelog.operators.numbering import apply_numbers, tag_ranges
 from tidelog.sources.catalog import LakeTable
-from tidelog.table.layout import TableLog, batch_dir_name, check_writer_id
+from tidelog.table.layout import TableLog, batch_dir_name, check_writer_id, joined_ranges
 
 
 # Rows per range (task) when the number of ranges is sized from a known row count.
 ROWS_PER_RANGE = 1_000_000
 
+# Batch ids that one task puts into order to find the unbroken runs among them.
+IDS_PER_TASK = 100_000
+
 
 def ranges_for(rows: int, spark) -> int:
     """Tasks to order and write ``rows`` rows: about one per ``ROWS_PER_RANGE`` rows, at
@@ -134,11 +140,76 @@ def append(
     most the session's shuffle partitions). Rows with a null key make the whole append fail with nothing written.
     """
     check_writer_id(writer_id)
-    spark = df.sparkSession
-    log = TableLog(spark, table)
+    log = TableLog(df.sparkSession, table)
     if log.is_committed(writer_id, batch_id):
         seq, last = log.last_offsets()
         return AppendResult(False, 0, seq, last)
+    return _append(df, table, log, writer_id, [[batch_id, batch_id]], order_by, columns, rows_per_file, num_ranges)
+
+
+def append_batches(
+    df: DataFrame,
+    table: LakeTable,
+    writer_id: str,
+    batch_col: str,
+    order_by: list[str | Column] | None = None,
+    columns: list[str] | None = None,
+    rows_per_file: int | None = None,
+) -> AppendResult:
+    """Append all micro-batches waiting in ``df`` as one commit; ``batch_col`` holds each row's batch id.
+
+    Rows get the addresses that appending one micro-batch after the other, by ascending id, would give
+    them. Every id is recorded: micro-batches committed before, alone or with others, are left out, and
+    handing one over again later writes nothing. The other arguments are those of ``append``.
+    """
+    check_writer_id(writer_id)
+    log = TableLog(df.sparkSession, table)
+    order = [F.col(batch_col), *(order_by or [KEY])]
+    while True:
+        waiting = _without_batches(df, batch_col, log.committed(writer_id))
+        batches = _id_ranges(waiting, batch_col)
+        if not batches:
+            seq, last = log.last_offsets()
+            return AppendResult(False, 0, seq, last)
+        result = _append(waiting, table, log, writer_id, batches, order, columns, rows_per_file)
+        if result.written:
+            return result
+        # Some of the batches were committed from elsewhere meanwhile; go on with the others.
+
+
+def _without_batches(df: DataFrame, batch_col: str, done: list[list[int]]) -> DataFrame:
+    """The rows whose batch id lies in none of the ranges."""
+    if not done:
+        return df
+    ranges = df.sparkSession.createDataFrame(done, "_low long, _high long")
+    return df.join(F.broadcast(ranges), F.col(batch_col).between(F.col("_low"), F.col("_high")), "left_anti")
+
+
+def _id_ranges(df: DataFrame, batch_col: str) -> list[list[int]]:
+    """The batch ids in ``df`` as ranges, so that only a few numbers reach the driver."""
+    part = F.floor(F.col("id") / IDS_PER_TASK)
+    place = F.row_number().over(Window.partitionBy(part).orderBy("id"))
+    ids = df.select(F.col(batch_col).cast("long").alias("id")).distinct()
+    runs = ids.select("id", part.alias("part"), (F.col("id") - place).alias("run"))
+    found = runs.groupBy("part", "run").agg(F.min("id"), F.max("id")).collect()
+    if any(low is None for _, _, low, _ in found):
+        raise AppendError("rows without a batch id cannot be written")
+    return joined_ranges([[low, high] for _, _, low, high in found])
+
+
+def _append(
+    df: DataFrame,
+    table: LakeTable,
+    log: TableLog,
+    writer_id: str,
+    batches: list[list[int]],
+    order_by: list[str | Column] | None,
+    columns: list[str] | None,
+    rows_per_file: int | None,
+    num_ranges: int | None = None,
+) -> AppendResult:
+    """Order, number and commit the rows of the batches whose ids lie in the ranges ``batches``."""
+    spark = df.sparkSession
     with_order, order_names = _ordered_input(df, order_by)
     shaped = route(project_columns(with_order, table, columns), table)
     if num_ranges is None:
@@ -155,12 +226,12 @@ def append(
         keep="cache",
     )
     try:
-        return _number_and_commit(tags, table, log, writer_id, batch_id, rows_per_file)
+        return _number_and_commit(tags, table, log, writer_id, batches, rows_per_file)
     finally:
         tags.release()
 
 
-def _number_and_commit(tags, table: LakeTable, log: TableLog, writer_id: str, batch_id: int,
+def _number_and_commit(tags, table: LakeTable, log: TableLog, writer_id: str, batches: list[list[int]],
                        rows_per_file: int | None) -> AppendResult:
     spark = tags.ranged.sparkSession
     totals = tags.totals
@@ -183,18 +254,19 @@ def _number_and_commit(tags, table: LakeTable, log: TableLog, writer_id: str, ba
                 apply_numbers(tags, "_row_no"), bases, on=[PARTITION], how="left", known_rows=len(base)
             ).withColumn(OFFSET, F.col("_base") + F.col("_row_no"))
         return _write_and_commit(
-            addressed, table, log, seq, base, writer_id, batch_id, rows_per_file, counts=counts
+            addressed, table, log, seq, base, writer_id, batches, rows_per_file, counts=counts
         )
 
-    return _commit_once(log, writer_id, batch_id, write)
+    return _commit_once(log, writer_id, batches, write)
 
 
-def _commit_once(log: TableLog, writer_id: str, batch_id: int, write) -> AppendResult:
-    """Call ``write`` with the table's newest state until it commits, unless the batch already is."""
+def _commit_once(log: TableLog, writer_id: str, batches: list[list[int]], write) -> AppendResult:
+    """Call ``write`` with the table's newest state until it commits, unless one of the batches already is."""
     with log.locked():
         while True:
             seq, base = log.last_offsets()
-            if log.is_committed(writer_id, batch_id):
+            done = log.committed(writer_id)
+            if any(low <= high_done and low_done <= high for low, high in batches for low_done, high_done in done):
                 return AppendResult(False, 0, seq, base)
             try:
                 return write(seq, base)
@@ -219,13 +291,14 @@ def import_records(
     log = TableLog(spark, table)
     shaped = project_columns(df, table).withColumn(PARTITION, F.col(PARTITION).cast("int"))
     shaped = shaped.withColumn(OFFSET, F.col(OFFSET).cast("long"))
+    batches = [[batch_id, batch_id]]
 
     def write(seq: int, base: dict[int, int]) -> AppendResult:
         return _write_and_commit(
-            shaped, table, log, seq, base, writer_id, batch_id, rows_per_file, dense=False
+            shaped, table, log, seq, base, writer_id, batches, rows_per_file, dense=False
         )
 
-    return _commit_once(log, writer_id, batch_id, write)
+    return _commit_once(log, writer_id, batches, write)
 
 
 def _write_and_commit(
@@ -235,7 +308,7 @@ def _write_and_commit(
     seq: int,
     base: dict[int, int],
     writer_id: str,
-    batch_id: int,
+    batches: list[list[int]],
     rows_per_file: int | None,
     dense: bool = True,
     counts: dict[int, int] | None = None,
@@ -266,7 +339,7 @@ def _write_and_commit(
     except Exception:
         log.fs.delete(staging)
         raise
-    return _commit(log, staging, seq, last, total, writer_id, batch_id, base)
+    return _commit(log, staging, seq, last, total, writer_id, batches, base)
 
 
 def _check_staged(spark, staging: str, table: LakeTable, base: dict[int, int], dense: bool):
@@ -303,13 +376,13 @@ def _check_staged(spark, staging: str, table: LakeTable, base: dict[int, int], d
 
 
 def _commit(log: TableLog, staging: str, seq: int, last: dict, total: int, writer_id: str,
-            batch_id: int, base: dict) -> AppendResult:
+            batches: list[list[int]], base: dict) -> AppendResult:
     if total == 0:
         log.fs.delete(staging)
         return AppendResult(False, 0, seq, base)
     new_seq = seq + 1
-    target = f"{log.data_folder()}/{batch_dir_name(new_seq, writer_id, batch_id)}"
-    if not log.commit(new_seq, staging, target, last, total, (writer_id, batch_id)):
+    target = f"{log.data_folder()}/{batch_dir_name(new_seq, writer_id, batches[0][0])}"
+    if not log.commit(new_seq, staging, target, last, total, writer_id, batches):
         log.fs.delete(staging)
         raise OvertakenError(f"another append to {log.root} committed first")
     return AppendResult(True, total, new_seq, last, target)
