@@ -75,3 +75,14 @@ def test_clean_up_keeps_addresses_and_never_gives_an_offset_again(spark, table):
     append(keyed(spark, [99]), empty, batch_id=4)
     [row] = empty.read(spark).collect()
     assert row.log_offset > max(r.log_offset for r in new if r.log_partition == row.log_partition)
+
+
+def test_clean_up_sorts_a_bounded_number_of_rows_per_task(spark, tmp_path):
+    table = create_table(spark, str(tmp_path / "large"), TableSpec("large", 1, "log_key", ("v",), ("int",)))
+    records = spark.range(1_500_000).selectExpr(
+        "0 AS log_partition", "id AS log_offset", "'k' AS log_key", "timestamp_ntz'2026-03-01' AS write_ts", "1 AS v"
+    )
+    kept = clean_table(spark, table, F.lit(True), records).read(spark)
+    files = kept.groupBy(F.input_file_name()).agg(F.count("v"), F.min("log_offset"), F.max("log_offset")).collect()
+    assert len(files) == 2 and sum(n for _, n, _, _ in files) == 1_500_000
+    assert all(n <= 1_000_000 and n == high - low + 1 for _, n, low, high in files)

@@ -18,7 +18,8 @@ from tidelog.functions import KEY, OFFSET, PARTITION, WRITE_TS
 from tidelog.sources.catalog import LakeTable
 from tidelog.table.layout import TableLog, batch_dir_name, data_folder, generation, open_table
 
-ROWS_PER_FILE = 5_000_000
+# One task sorts and writes a file, so this bounds its memory: about 0.4 GB with a dozen columns.
+ROWS_PER_FILE = 1_000_000
 
 
 def clean_table(
