@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from tidelog.llm.phrases import mine_phrases
+import pyarrow as pa
+
+from tidelog.llm.phrases import _count_hashes, mine_phrases
 
 
 def expected(rows, top, least):
@@ -53,3 +55,11 @@ def test_no_phrases(spark):
     schema = "lang string, text string"
     assert mine_phrases(spark.createDataFrame([], schema)).collect() == []
     assert mine_phrases(spark.createDataFrame([("en", None), (None, "too rare")], schema)).collect() == []
+
+
+def test_counts_of_rare_runs_take_little_room():
+    rng = random.Random(3)
+    chunks = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(41)) for _ in range(5000)]
+    rows = {"lang": ["en"] * 5000, "chunk": chunks, "own": [40] * 5000, "n": [1] * 5000}
+    sent = list(_count_hashes(range(2, 3), None, {})([pa.RecordBatch.from_pydict(rows)]))
+    assert 0 < sum(batch.nbytes for batch in sent) < 5 * 40 * 5000

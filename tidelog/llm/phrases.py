@@ -6,10 +6,12 @@ text shrinks to one dictionary entry with a frequency. Runs of words are then co
 dictionary, each weighted by its chunk's frequency. A run belongs to the chunk that owns its first
 word, so no run is counted twice.
 
-Few runs are frequent, so runs are first counted by their hashes. A run cannot be more frequent than
-its parts; this is done in three steps, each of which leaves out runs with a part that was too rare
-before. Frequent hashes are kept as bit tables of fixed size, which may let a rare run pass but never
-stop a frequent one. At last the runs in the tables are counted by their words, which is exact.
+Few runs are frequent, so runs are first counted by their hashes, in a fixed number of counters that
+several runs may share. Tasks exchange sorted counters, packed into about three bytes each; a row for
+each run would take several times the disk. A run cannot be more frequent than its parts; counting has
+three steps, each of which leaves out runs with a part that was too rare before. Counters that reached
+the least count are kept as bit tables of fixed size, which may let a rare run pass but never stop a
+frequent one. At last the runs in the tables are counted by their words, which is exact.
 """
 
 from __future__ import annotations
@@ -30,7 +32,11 @@ from tidelog.llm.words import hash_spans, mixed, pieces, windows, word_spans
 MOST_WORDS = 5
 LEAST_COUNT = 100
 WORDS_PER_CHUNK = 40  # on average; longer chunks repeat less often, shorter ones overlap more
-FILTER_BITS = 1 << 25
+
+# The first bits of a run's hash name its counter, fewer of them its part of the counters or its bit in a table.
+_PART, _BIT, _COUNTER = 10, 25, 30
+_LOW = np.uint64(2**32 - 1)
+_MOST_HELD = 1 << 21  # counters that a task holds before it hands them on
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])  # no phrase reaches across
 _BLANK = _BREAK | np.isin(np.arange(256), [9, 32])
@@ -124,7 +130,7 @@ _STEPS = ((range(1, 2), None), (range(2, 3), 1), (range(3, MOST_WORDS + 1), 2))
 
 def _known(table: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Which hashes have their bit set in the table."""
-    place = runs % np.uint64(FILTER_BITS)
+    place = runs >> np.uint64(64 - _BIT)
     return (table.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -134,27 +140,84 @@ def _inside(words: _Words, own: np.ndarray, size: int) -> np.ndarray:
     return (words.place() < own[words.text])[:n] & (words.piece[:n] == words.piece[len(words.text) - n :])
 
 
-def _count_hashes(sizes: range, part: int | None, tables: dict[int, np.ndarray]) -> Callable:
+def _highest(least: int) -> int:
+    """Counters stop here; a higher count decides nothing, and low ones take less room."""
+    return min(max(least, 1), 2**16 - 1)
+
+
+def _packed(entries: list[np.ndarray], highest: int) -> pa.RecordBatch:
+    """Add up entries, a counter above 32 bits of count each, into one row for each part of the counters."""
+    ordered = np.sort(np.concatenate(entries))
+    counter = ordered >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate([[True], counter[1:] != counter[:-1]]))
+    count = np.minimum(np.add.reduceat(ordered & _LOW, first), np.uint64(highest))
+    counter = counter[first].astype(np.uint32)
+    edges = np.searchsorted(counter, np.arange(2**_PART + 1) << (_COUNTER - _PART))
+    inside = counter & np.uint32(2 ** (_COUNTER - _PART) - 1)
+    # Sorted counters share their upper bits, which the shuffle's compression then removes.
+    columns = {
+        "upper": (inside >> np.uint32(16)).astype(np.uint8),
+        "lower": inside.astype(np.uint16),
+        "n": count.astype(np.min_scalar_type(highest)),
+    }
+    arrays = [pa.array(np.arange(2**_PART), pa.int32())]
+    for values in columns.values():
+        offsets = (edges * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        arrays.append(pa.Array.from_buffers(pa.binary(), 2**_PART, buffers))
+    return pa.RecordBatch.from_arrays(arrays, names=["part", *columns]).filter(pa.array(edges[1:] > edges[:-1]))
+
+
+def _count_hashes(sizes: range, part: int | None, tables: dict[int, np.ndarray], least: int = LEAST_COUNT) -> Callable:
     """Count the hashes of runs whose parts of ``part`` words are all in their bit table."""
+    highest = _highest(least)
+
+    def entries(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        seeds = _seeds(batch.column("lang").to_pylist())
+        words = _Words.read(_bytes_of(batch.column("chunk")))
+        own = batch.column("own").to_numpy()
+        weight = np.minimum(batch.column("n").to_numpy(), highest).astype(np.uint64)
+        usual = _known(tables[part], words.runs(part, seeds)) if part else None
+        for size in sizes:
+            valid = _inside(words, own, size)
+            for k in range(size - part + 1 if part else 0):
+                valid &= usual[k : k + len(valid)]
+            at = np.flatnonzero(valid)
+            yield words.runs(size, seeds)[at] >> np.uint64(64 - _COUNTER) << np.uint64(32) | weight[words.text[at]]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in pieces(batches, "chunk"):
-            seeds = _seeds(batch.column("lang").to_pylist())
-            words = _Words.read(_bytes_of(batch.column("chunk")))
-            own, weight = batch.column("own").to_numpy(), batch.column("n").to_numpy()
-            usual = _known(tables[part], words.runs(part, seeds)) if part else None
-            for size in sizes:
-                valid = _inside(words, own, size)
-                for k in range(size - part + 1 if part else 0):
-                    valid &= usual[k : k + len(valid)]
-                at = np.flatnonzero(valid)
-                runs, which = np.unique(words.runs(size, seeds)[at], return_inverse=True)
-                total = np.bincount(which, weight[words.text[at]], len(runs)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(total)], names=["run", "n"])
+            for found in entries(batch):
+                held.append(found)
+                if sum(map(len, held)) >= _MOST_HELD:
+                    yield _packed(held, highest)
+                    held = []
+        if any(map(len, held)):
+            yield _packed(held, highest)
 
     return count
 
 
+def _frequent_bits(least: int) -> Callable:
+    """Add up one part of the counters; a bit is set if any of its counters reached the least count."""
+    highest = _highest(least)
+    kind = np.min_scalar_type(highest)
+
+    def add(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 ** (_COUNTER - _PART), np.int64)
+        for batch in batches:
+            for upper, lower, n in zip(*(batch.column(c).to_pylist() for c in ("upper", "lower", "n")), strict=True):
+                at = np.frombuffer(upper, np.uint8).astype(np.uint32) << np.uint32(16) | np.frombuffer(lower, np.uint16)
+                total[at] += np.frombuffer(n, kind)
+        often = (total >= highest).reshape(-1, 2 ** (_COUNTER - _BIT)).any(axis=1)
+        bits = np.packbits(often, bitorder="little").tobytes()
+        number = pa.array([part[0].as_py()], pa.int32())
+        yield pa.RecordBatch.from_arrays([number, pa.array([bits])], names=["part", "bits"])
+
+    return add
+
+
 def _count_words(tables: dict[int, np.ndarray]) -> Callable:
     """Count the runs that are in the bit table for their size."""
     schema = {"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}
@@ -182,14 +245,13 @@ def _count_words(tables: dict[int, np.ndarray]) -> Callable:
     return count
 
 
-def _bit_table(runs: DataFrame) -> np.ndarray:
-    """One bit for each hash in ``run``; the table's size does not depend on their number."""
-    place = runs.select(F.pmod("run", F.lit(FILTER_BITS)).alias("place"))
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    cells = place.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
-    return table
+def _bit_table(counters: DataFrame, least: int) -> np.ndarray:
+    """One bit for each hash that may be frequent; the table's size does not depend on their number."""
+    found = counters.groupBy("part").applyInArrow(_frequent_bits(least), "part int, bits binary").toArrow()
+    table = np.zeros((2**_PART, 2 ** (_BIT - _PART) // 8), np.uint8)
+    for part, bits in zip(found.column("part").to_pylist(), found.column("bits").to_pylist(), strict=True):
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def _dictionary(docs: DataFrame) -> DataFrame:
@@ -204,8 +266,8 @@ def _frequent_runs(chunks: DataFrame, least: int) -> DataFrame:
     tables: dict[int, np.ndarray] = {}
     for sizes, part in _STEPS:
         needed = {part: tables[part]} if part else {}
-        hashes = chunks.mapInArrow(_count_hashes(sizes, part, needed), "run long, n long")
-        table = _bit_table(hashes.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        schema = "part int, upper binary, lower binary, n binary"
+        table = _bit_table(chunks.mapInArrow(_count_hashes(sizes, part, needed, least), schema), least)
         tables |= {size: table for size in sizes}
     counted = chunks.mapInArrow(_count_words(tables), "lang string, phrase string, n long")
     totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
